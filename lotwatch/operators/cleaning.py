@@ -77,16 +77,18 @@ def conform(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.select(*[F.col(c) for c in keep], *typed_listing_columns())
 
 
-def row_order_key(df: DataFrame, newest_first: str | None = "fetched_at") -> Column:
+def row_order_key(df: DataFrame, time_col: str | None = "fetched_at", newest: bool = True) -> Column:
     """A sortable struct that puts the preferred row of a group first (smallest).
 
-    Newest ``newest_first`` first; then every column of ``df`` ascending, a missing value
-    after any present one. Used with ``min_by`` so that the choice is the same on every
-    run and never needs a whole group in one task.
+    The newest (or, with ``newest=False``, the oldest) ``time_col`` first; then every
+    column of ``df`` ascending, a missing value after any present one. Used with
+    ``min_by`` so that the choice is the same on every run and never needs a whole
+    group in one task.
     """
     parts: list[Column] = []
-    if newest_first is not None:
-        parts.append((-F.unix_micros(F.col(newest_first))).alias("_newest"))
+    if time_col is not None:
+        micros = F.unix_micros(F.col(time_col))
+        parts.append((-micros if newest else micros).alias("_time"))
     for i, name in enumerate(df.columns):
         parts.append(F.col(name).isNull().alias(f"_n{i}"))
         parts.append(F.col(name).alias(f"_v{i}"))
@@ -106,16 +108,16 @@ def latest_per_key(
     return df.groupBy(*key).agg(picked).select(*key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def typed_with_order(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def typed_with_order(raw: DataFrame, keep: Sequence[str] = (), newest: bool = True) -> DataFrame:
     """Typed listing columns plus ``_order``, the row preference computed on the raw row."""
     return raw.select(
-        *[F.col(c) for c in keep], *typed_listing_columns(), row_order_key(raw).alias("_order")
+        *[F.col(c) for c in keep], *typed_listing_columns(), row_order_key(raw, newest=newest).alias("_order")
     )
 
 
-def valid_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def valid_rows(raw: DataFrame, keep: Sequence[str] = (), newest: bool = True) -> DataFrame:
     """Typed rows that pass every listing rule, with ``_order`` for deduplication."""
-    return typed_with_order(raw, keep).where(rules.is_valid_listing())
+    return typed_with_order(raw, keep, newest).where(rules.is_valid_listing())
 
 
 def clean_listings(raw: DataFrame, per: Sequence[str] = ("link",)) -> DataFrame:
