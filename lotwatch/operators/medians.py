@@ -41,10 +41,29 @@ def group_median(
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
+    return median_from_counts(per_value, keys, value, "_rows", min_count=min_count, count_name=count_name, median_name=median_name)
+
+
+def median_from_counts(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    rows: str,
+    *,
+    min_count: int = 1,
+    count_name: str = "n",
+    median_name: str = "median_price",
+) -> DataFrame:
+    """Lower median per group from rows of (``keys``, ``value``, ``rows``), one per distinct value.
+
+    The input is already reduced to distinct values, so each group's window holds at
+    most its distinct values. NULL keys form groups of their own.
+    """
+    keys = list(keys)
     ordered = Window.partitionBy(*keys).orderBy(value)
-    upto = F.sum("_rows").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("_rows").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ranked = per_value.select(*keys, value, "_rows", upto.alias("_upto"), total.alias(count_name))
+    upto = F.sum(rows).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum(rows).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ranked = counts.select(*keys, value, F.col(rows).alias("_rows"), upto.alias("_upto"), total.alias(count_name))
     n = F.col(count_name)
     # The lower median is the value whose cumulative count first reaches ceil(n/2):
     # 2 * upto >= n, while the count before it is still below half.
