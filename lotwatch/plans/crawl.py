@@ -120,14 +120,17 @@ def approx_unique_ads_per_day(scan: PageScan, rsd: float = 0.01) -> DataFrame:
 # ---- ad pages -------------------------------------------------------------------------
 
 
-def extract_details(detail_pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+def extract_details(detail_pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT, distinct: bool = True) -> DataFrame:
     """The fourteen raw fields of every stored ad page with HTML, identical repeats once.
 
-    The status is not checked, so an error page gives a row of NULL fields.
+    The status is not checked, so an error page gives a row of NULL fields. Pages are
+    parsed where they are read; only the extracted rows are deduplicated, so no page
+    HTML is shuffled.
     """
     fields = extract_fields("html", layout.detail_fields).alias("f")
     rows = detail_pages.where(F.col("html").isNotNull()).select(*DETAIL_KEY, fields)
-    return rows.select(*DETAIL_KEY, *[F.col(f"f.{n}").alias(n) for n in layout.detail_fields]).distinct()
+    out = rows.select(*DETAIL_KEY, *[F.col(f"f.{n}").alias(n) for n in layout.detail_fields])
+    return out.distinct() if distinct else out
 
 
 def detail_prices(detail_pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:

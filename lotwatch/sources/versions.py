@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^batch=(\d+)$")
+_VERSION = re.compile(r"^batch=(\d+)(?:-[0-9a-f]+)?$")
 
 
 @dataclass(frozen=True)
@@ -66,6 +66,19 @@ def write_version(df: DataFrame, root: str, last_batch: int) -> str:
     return path
 
 
+def write_attempt(df: DataFrame, root: str, last_batch: int) -> str | None:
+    """Write the version for ``last_batch`` unless a complete one exists; None if it did.
+
+    Each attempt gets a folder of its own, so a retry after a failure never touches the
+    files of the failed attempt, and readers only ever see complete versions.
+    """
+    if any(v.last_batch == last_batch for v in list_versions(df.sparkSession, root)):
+        return None
+    path = f"{root.rstrip('/')}/batch={int(last_batch)}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the cluster's shared checkpoint directory.
 
