@@ -137,3 +137,58 @@ def test_page_cards_positions_hrefs_and_prices():
         '<a class="other" href="/xe/9.htm"><span class="pc3vb">9</span></a><a class="cl9xa" href="/xe/4.htm">no price</a>'
     )
     assert page_cards(page, L.card, L.card_price) == [("/xe/1.htm", "1 & 2"), (None, None), ("", "3"), ("/xe/4.htm", None)]
+
+
+def _links_of_scan(pages, scan_id, state, run=40, max_pages=999):
+    found, streak = [], 0
+    for page_no in range(1, max_pages + 1):
+        row = pages.get((scan_id, page_no))
+        if row is None or row["html"] is None or not (200 <= (row["status_code"] or 0) <= 299):
+            return found
+        cards = page_cards(row["html"], L.card, L.card_price)
+        if not cards:
+            return found
+        for href, price in cards:
+            if not href:
+                continue
+            link = L.origin + href
+            unchanged = link in state and price is not None and state[link] is not None and price == state[link]
+            streak = streak + 1 if unchanged else 0
+            if not unchanged and link not in found:
+                found.append(link)
+            if streak >= run:
+                return found
+    return found
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_replay_scans_equals_sequential_loop(spark, scale):
+    from collections import Counter
+
+    from lotwatch.plans import scan_replay
+
+    pages = {}
+    for r in _table(scale, "index_pages"):
+        key = (r["scan_id"], r["page_no"])
+        if key not in pages or r["fetched_at"] > pages[key]["fetched_at"]:
+            pages[key] = r
+    fetched = {}
+    for r in _table(scale, "detail_pages"):
+        if r["html"] is None:
+            continue
+        price = first_texts(r["html"], {"p": L.detail_price}).get("p")
+        rank = (r["fetched_at"], price is not None, price or "")
+        key = (r["scan_id"], r["link"])
+        if key not in fetched or rank > fetched[key][0]:
+            fetched[key] = (rank, price)
+    state = {r["link"]: r["price_text"] for r in _table(scale, "price_state")}
+    refreshed = Counter()
+    for scan_id in sorted({k[0] for k in pages}):
+        for link in _links_of_scan(pages, scan_id, dict(state)):
+            if (scan_id, link) in fetched:
+                state[link] = fetched[(scan_id, link)][1]
+                refreshed[link] += 1
+    d = data_dir(scale)
+    got = scan_replay.replay_scans(spark, read_table(spark, d, "index_pages"), read_table(spark, d, "detail_pages"),
+                                   read_table(spark, d, "price_state"))
+    assert {r.link: (r.price_text, r.refreshed) for r in got.collect()} == {k: (v, refreshed[k]) for k, v in state.items()}
