@@ -71,10 +71,16 @@ def detect_changes(scan: PageScan, state: DataFrame, run: int | None = 40, max_p
 
 
 def scan_summary(scan: PageScan, state: DataFrame, max_pages: int = 999) -> DataFrame:
-    """Per scan: pages stored, failed and usable; cards on usable pages by change."""
-    pages = scan.pages.groupBy("scan_id").agg(
-        F.count(F.lit(1)).cast("int").alias("pages_stored"),
-        F.count(F.when(~F.col("has_html") | ~is_ok_status(), 1)).cast("int").alias("failed_pages"),
+    """Per scan: pages stored, failed and usable; cards on usable pages by change.
+
+    A page number counts as failed when any stored row of it lacks HTML or carries a
+    non-2xx status.
+    """
+    status = F.col("status_code")
+    failed = ~F.col("has_html") | (status.isNotNull() & ~status.between(200, 299))
+    pages = scan.versions.groupBy("scan_id").agg(
+        F.count_distinct("page_no").cast("int").alias("pages_stored"),
+        F.count_distinct(F.when(failed, F.col("page_no"))).cast("int").alias("failed_pages"),
     )
     usable = scan.usable_pages(max_pages).groupBy("scan_id").agg(F.count(F.lit(1)).cast("int").alias("usable_pages"))
     counts = classify_changes(scan, state, max_pages).groupBy("scan_id").agg(
