@@ -1,11 +1,15 @@
 """Field extraction from stored HTML pages.
 
 Markup on these pages is irregular: fields hold nested links, character references,
-line breaks, commented-out copies of themselves and scripts. Regular expressions on
-Spark's side cannot decode every entity or follow nesting, so the text of an element is
-read by a small event scanner over the standard library's ``html.parser``, run inside
-Arrow-batched pandas functions that Spark schedules per partition. Only the extracted
-text, not the page, comes back to the JVM.
+line breaks, commented-out copies of themselves and scripts. Spark's regular expression
+functions cannot decode every entity or follow nesting, so the text of an element is
+read by a small scanner run inside Arrow-batched pandas functions that Spark schedules
+per partition. Only the extracted text, not the page, comes back to the JVM.
+
+The scanner makes one regular-expression pass over the tags of a page, keeps a stack
+of open elements, parses the attributes only of tags that can match a selector, and
+gathers text only while an element of interest is open. It reads pages several times
+faster than a general HTML parser and stops as soon as every wanted field is found.
 
 Element text follows the usual HTML reading: all nested text, character references
 decoded, comments and the contents of ``script`` and ``style`` ignored, and leading and
@@ -16,7 +20,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -53,84 +58,106 @@ class Selector:
             return False
         return got == self.value if self.exact else self.value in got.split()
 
+    def could_match(self, tag: str, raw_attrs: str) -> bool:
+        """Cheap test on the unparsed attribute text; False means it cannot match."""
+        return tag == self.tag and self.value in raw_attrs
+
+
+# One pass over the page finds comments, script and style elements (skipped whole, so
+# their contents never count as text), declarations, and start or end tags.
+_TOKENS = re.compile(
+    r"<!--.*?-->"
+    r"|<(script|style)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<![^>]*>|<\?[^>]*>"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S | re.I,
+)
+_ATTRS = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+
+
+def parse_attrs(raw: str) -> dict[str, str | None]:
+    """Attributes of a tag as a dict: names lower-cased, values with references decoded;
+    an attribute without a value maps to None, and a repeated one keeps its last value."""
+    out: dict[str, str | None] = {}
+    for m in _ATTRS.finditer(raw):
+        value = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
+        out[m.group(1).lower()] = unescape(value) if value is not None else None
+    return out
+
 
 class _Finished(Exception):
     """Raised by a scanner that has everything it needs, to stop reading the page."""
 
 
-class _Scanner(HTMLParser):
-    """Tracks open elements and collects the text of the elements being captured."""
+class _Scanner:
+    """Tracks open elements and collects the text of the elements being captured.
+
+    Elements close the way browsers' lenient parsers close them: an end tag closes the
+    innermost open element of its name and everything opened inside it; a stray end tag
+    is ignored; void elements never open.
+    """
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self._open: list[str] = []
-        self._non_text = 0
         self._captures: list[tuple[int, list[str] | None, object]] = []
 
-    # Subclasses react to start tags and to finished captures.
-    def on_start(self, tag: str, attrs: dict, depth: int) -> None:
+    def on_start(self, tag: str, raw_attrs: str, depth: int) -> None:
         raise NotImplementedError
 
+    def after_close(self) -> None:
+        """Hook run after captures finish."""
+
     def capture(self, depth: int, done, collect: bool = True) -> None:
         """Collect text until the element opened at ``depth`` closes, then call ``done(text)``."""
         self._captures.append((depth, [] if collect else None, done))
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def _close_from(self, depth: int) -> None:
+        finished = [c for c in self._captures if c[0] >= depth]
+        if not finished:
+            return
+        self._captures = [c for c in self._captures if c[0] < depth]
+        for _, parts, done in finished:
+            done(unescape("".join(parts)).strip() if parts is not None else None)
+        self.after_close()
+
+    def _start(self, tag: str, raw: str) -> None:
         depth = len(self._open)
-        self.on_start(tag, dict(attrs), depth)
+        self.on_start(tag, raw, depth)
         if tag in VOID_TAGS:
             self._close_from(depth)
             return
         self._open.append(tag)
-        if tag in NON_TEXT_TAGS:
-            self._non_text += 1
+        if raw.endswith("/"):
+            self._end(tag)
 
-    def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag not in self._open:
             return
-        while self._open:
-            closed = self._open.pop()
-            if closed in NON_TEXT_TAGS:
-                self._non_text -= 1
-            if closed == tag:
-                break
+        while self._open.pop() != tag:
+            pass
         self._close_from(len(self._open))
 
-    def handle_data(self, data: str) -> None:
-        if self._non_text:
-            return
-        for _, parts, _ in self._captures:
-            if parts is not None:
-                parts.append(data)
-
-    def _close_from(self, depth: int) -> None:
-        still = []
-        finished = []
-        for cap in self._captures:
-            (finished if cap[0] >= depth else still).append(cap)
-        self._captures = still
-        for _, parts, done in finished:
-            done("".join(parts).strip() if parts is not None else None)
-        if finished:
-            self.after_close()
-
-    def after_close(self) -> None:
-        """Hook run after captures finish."""
-
-    def finish(self) -> None:
-        """Close every element still open at the end of the page."""
-        self._close_from(0)
-
     def read(self, page: str) -> None:
+        pos = 0
         try:
-            self.feed(page)
-            self.close()
-            self.finish()
+            for m in _TOKENS.finditer(page):
+                if self._captures and m.start() > pos:
+                    for _, parts, _ in self._captures:
+                        if parts is not None:
+                            parts.append(page[pos : m.start()])
+                pos = m.end()
+                name = m.group(3)
+                if name is None:
+                    continue
+                if m.group(2):
+                    self._end(name.lower())
+                else:
+                    self._start(name.lower(), m.group(4).strip())
+            if self._captures and pos < len(page):
+                for _, parts, _ in self._captures:
+                    if parts is not None:
+                        parts.append(page[pos:])
+            self._close_from(0)
         except _Finished:
             pass
 
@@ -141,10 +168,15 @@ class _FirstTexts(_Scanner):
         self.pending = dict(selectors)
         self.found: dict[str, str] = {}
 
-    def on_start(self, tag: str, attrs: dict, depth: int) -> None:
-        for name in [n for n, s in self.pending.items() if s.matches(tag, attrs)]:
-            del self.pending[name]
-            self.capture(depth, lambda text, name=name: self.found.__setitem__(name, text))
+    def on_start(self, tag: str, raw_attrs: str, depth: int) -> None:
+        hits = [n for n, s in self.pending.items() if s.could_match(tag, raw_attrs)]
+        if not hits:
+            return
+        attrs = parse_attrs(raw_attrs)
+        for name in hits:
+            if self.pending[name].matches(tag, attrs):
+                del self.pending[name]
+                self.capture(depth, lambda text, name=name: self.found.__setitem__(name, text))
 
     def after_close(self) -> None:
         if not self.pending and not self._captures:
@@ -169,13 +201,16 @@ class _Cards(_Scanner):
         self._inside: list[int] = []
         self._priced: set[int] = set()
 
-    def on_start(self, tag: str, attrs: dict, depth: int) -> None:
-        if self.card.matches(tag, attrs):
-            idx = len(self.cards)
-            self.cards.append([attrs.get("href"), None])
-            self._inside.append(idx)
-            self.capture(depth, lambda _text, idx=idx: self._inside.remove(idx), collect=False)
-        elif self._inside and self.price.matches(tag, attrs):
+    def on_start(self, tag: str, raw_attrs: str, depth: int) -> None:
+        if self.card.could_match(tag, raw_attrs):
+            attrs = parse_attrs(raw_attrs)
+            if self.card.matches(tag, attrs):
+                idx = len(self.cards)
+                self.cards.append([attrs.get("href"), None])
+                self._inside.append(idx)
+                self.capture(depth, lambda _text, idx=idx: self._inside.remove(idx), collect=False)
+                return
+        if self._inside and self.price.could_match(tag, raw_attrs) and self.price.matches(tag, parse_attrs(raw_attrs)):
             owners = [i for i in self._inside if i not in self._priced]
             if owners:
                 self._priced.update(owners)
@@ -209,7 +244,9 @@ def extract_fields(html: Column | str, selectors: Mapping[str, Selector]) -> Col
             rows.append([found.get(n) for n in names])
         return pd.DataFrame(rows, columns=names, dtype=object)
 
-    return _fields(F.col(html) if isinstance(html, str) else html)
+    # Marked non-deterministic only so that the optimizer never copies the parse into a
+    # pushed-down filter: that would parse every page twice, once before any repartition.
+    return _fields.asNondeterministic()(F.col(html) if isinstance(html, str) else html)
 
 
 # Nullable pandas types for the integer and boolean columns a scan carries through.

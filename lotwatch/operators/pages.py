@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lotwatch.functions.html import scan_cards
 from lotwatch.functions.layout import DEFAULT_LAYOUT, SiteLayout
 from lotwatch.operators.cleaning import latest_per_key
+from lotwatch.operators.partitions import spread_for_cpu
 
 PAGE_KEY = ["scan_id", "page_no"]
 _VERSION_KEY = ["scan_id", "page_no", "_fetched_us", "_page_hash"]
@@ -43,7 +44,7 @@ def stored_cards(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataF
         "html",
     )
     carry = ["scan_id", "page_no", "_fetched_us", "_page_hash", "status_code", "has_html"]
-    return scan_cards(prepared, layout.card, layout.card_price, carry)
+    return scan_cards(spread_for_cpu(prepared), layout.card, layout.card_price, carry)
 
 
 class PageScan:

@@ -25,6 +25,7 @@ from lotwatch.functions.parsing import utc_date
 from lotwatch.operators import changes
 from lotwatch.operators.joins import broadcast_if_small
 from lotwatch.operators.pages import PageScan, is_ok_status
+from lotwatch.operators.partitions import spread_for_cpu
 from lotwatch.sources.tables import read_table
 
 DETAIL_KEY = ["scan_id", "link", "fetched_at"]
@@ -134,7 +135,7 @@ def extract_details(detail_pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
     HTML is shuffled.
     """
     fields = extract_fields("html", layout.detail_fields).alias("f")
-    rows = detail_pages.where(F.col("html").isNotNull()).select(*DETAIL_KEY, fields)
+    rows = spread_for_cpu(detail_pages.where(F.col("html").isNotNull())).select(*DETAIL_KEY, fields)
     out = rows.select(*DETAIL_KEY, *[F.col(f"f.{n}").alias(n) for n in layout.detail_fields])
     return out.distinct() if distinct else out
 
@@ -142,14 +143,16 @@ def extract_details(detail_pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
 def detail_prices(detail_pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Price text of every stored ad page with HTML (reading stops at the price element)."""
     price = extract_fields("html", {"price_text": layout.detail_price}).alias("f")
-    rows = detail_pages.where(F.col("html").isNotNull()).select(*DETAIL_KEY, price)
+    rows = spread_for_cpu(detail_pages.where(F.col("html").isNotNull())).select(*DETAIL_KEY, price)
     return rows.select(*DETAIL_KEY, F.col("f.price_text").alias("price_text"))
 
 
 def detail_fetch_errors(detail_pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Stored ad pages that failed or carry no ad, with the first reason that applies."""
     fields = extract_fields("html", layout.detail_fields)
-    rows = detail_pages.select(*DETAIL_KEY, "status_code", F.col("html").isNull().alias("_no_html"), fields.alias("f"))
+    rows = spread_for_cpu(detail_pages).select(
+        *DETAIL_KEY, "status_code", F.col("html").isNull().alias("_no_html"), fields.alias("f")
+    )
     nothing = F.lit(True)
     for n in layout.detail_fields:
         nothing = nothing & F.col(f"f.{n}").isNull()

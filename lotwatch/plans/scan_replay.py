@@ -1,17 +1,27 @@
 """Replaying stored crawl runs in order against an evolving price state.
 
-Each run's change detection depends on the state left by the runs before it, and the
-early stop couples all cards of a run, so runs are applied one after another. Every
-step is a Spark job over one run's cards only; the state is never rewritten. Instead
-the loop carries the links refreshed so far (their new price and refresh count), which
-stays as small as the set of re-fetched ads, and checkpoints it each step to keep the
-plan short. The stored state is read once, reduced to the links that appear on cards.
+Run s sees the state left by runs 1..s-1: a link takes the price of its latest refresh
+in an earlier run, else its stored price. Which links run s refreshes depends on that
+state (and, through the early stop, on every card of the run). So the refresh sets R
+satisfy R = F(R), where F recomputes every run's refresh set from the states that R
+implies; since run s's set depends only on earlier runs, this fixed point is unique and
+equals the run-by-run result.
+
+The job iterates F over all runs at once, in parallel, until nothing changes. After k
+passes the first k runs are final, and in practice a few passes suffice, because a
+link's state only changes through its own (rare) refreshes. Each pass recomputes only
+the runs after the earliest run that changed in the pass before, and the refresh sets
+are checkpointed each pass so the plan stays short.
+
+Within a pass, the state a card sees is found without pairing cards with refreshes:
+cards and refresh events of a link are put on one timeline ordered by run, and each
+card takes the last event before it.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.layout import DEFAULT_LAYOUT, SiteLayout
@@ -20,7 +30,7 @@ from lotwatch.operators.pages import PageScan
 from lotwatch.plans import crawl
 from lotwatch.sources.tables import read_table
 
-OVERRIDE_DDL = "link string, price_text string, refreshed int"
+REFRESH_DDL = "scan_id bigint, link string"
 
 
 def _latest_fetch_per_scan(detail_pages: DataFrame, layout: SiteLayout) -> DataFrame:
@@ -29,6 +39,30 @@ def _latest_fetch_per_scan(detail_pages: DataFrame, layout: SiteLayout) -> DataF
     return prices.groupBy("scan_id", "link").agg(F.max_by("price_text", key).alias("price_text"))
 
 
+def _classify_against_events(cards: DataFrame, base: DataFrame, events: DataFrame) -> DataFrame:
+    """Cards with their change against the stored state overridden by earlier refreshes."""
+    timeline = cards.select(
+        "scan_id", "link", F.lit(0).alias("_kind"), "page_no", "pos", "price_text", F.lit(None).cast("struct<p:string>").alias("_event")
+    ).unionByName(
+        events.select(
+            "scan_id", "link", F.lit(1).alias("_kind"), F.lit(None).cast("int").alias("page_no"),
+            F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("price_text"),
+            F.struct(F.col("price_text").alias("p")).alias("_event"),
+        )
+    )
+    w = Window.partitionBy("link").orderBy("scan_id", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = timeline.select("*", F.last("_event", ignorenulls=True).over(w).alias("_before")).where(F.col("_kind") == 0)
+    joined = seen.join(base.select("link", F.col("price_text").alias("_stored"), F.lit(True).alias("_in_state")), "link", "left")
+    known = F.col("_before").isNotNull() | F.col("_in_state").isNotNull()
+    state_price = F.when(F.col("_before").isNotNull(), F.col("_before.p")).otherwise(F.col("_stored"))
+    change = (
+        F.when(~known, F.lit(changes.NEW))
+        .when(F.coalesce(state_price == F.col("price_text"), F.lit(False)), F.lit(changes.UNCHANGED))
+        .otherwise(F.lit(changes.CHANGED))
+    )
+    return joined.select("scan_id", "page_no", "pos", "link", "price_text", change.alias("change"))
+
+
 def replay_scans(
     spark: SparkSession,
     index_pages: DataFrame,
@@ -37,8 +71,9 @@ def replay_scans(
     run: int | None = 40,
     max_pages: int = 999,
     layout: SiteLayout = DEFAULT_LAYOUT,
+    max_passes: int | None = None,
 ) -> DataFrame:
-    """The state after every stored run, in scan order, with each link's refresh count.
+    """The state after every stored run in scan order, with each link's refresh count.
 
     For each run: the links to refresh are detected against the current state, and each
     of them with a fetched ad page in that run takes the page's price text.
@@ -49,21 +84,33 @@ def replay_scans(
     ).persist(level)
     base = changes.relevant_state(state, cards).select("link", "price_text").persist(level)
     fetched = _latest_fetch_per_scan(detail_pages, layout).persist(level)
-    scan_ids = [r[0] for r in cards.select("scan_id").distinct().orderBy("scan_id").collect()]
-    overrides = spark.createDataFrame([], OVERRIDE_DDL)
-    for scan_id in scan_ids:
-        current = base.join(overrides.select("link"), "link", "left_anti").unionByName(overrides.select("link", "price_text"))
-        classified = changes.classify_changes(cards.where(F.col("scan_id") == scan_id), current, prefilter=False)
-        links = changes.links_to_refresh(classified, run).select("link")
-        updates = fetched.where(F.col("scan_id") == scan_id).join(links, "link", "left_semi").select("link", "price_text")
-        counted = updates.join(overrides.select("link", F.col("refreshed").alias("_before")), "link", "left").select(
-            "link", "price_text", (F.coalesce(F.col("_before"), F.lit(0)) + 1).cast("int").alias("refreshed")
-        )
-        overrides = overrides.join(updates.select("link"), "link", "left_anti").unionByName(counted).checkpoint(eager=True)
-    final = state.select("link", F.col("price_text").alias("_stored")).join(overrides, "link", "full_outer")
+    runs = cards.select("scan_id").distinct().count()
+    refresh = spark.createDataFrame([], REFRESH_DDL)
+    frontier = None  # runs up to and including the frontier are final
+    for _ in range(max_passes or runs + 1):
+        events = refresh.join(fetched, ["scan_id", "link"])
+        todo = cards if frontier is None else cards.where(F.col("scan_id") > frontier)
+        classified = _classify_against_events(todo, base, events)
+        fresh = changes.links_to_refresh(classified, run).select("scan_id", "link")
+        if frontier is not None:
+            fresh = refresh.where(F.col("scan_id") <= frontier).unionByName(fresh)
+        fresh = fresh.checkpoint(eager=True)
+        diff = fresh.withColumn("_new", F.lit(True)).join(
+            refresh.withColumn("_old", F.lit(True)), ["scan_id", "link"], "full_outer"
+        ).where(F.col("_new").isNull() | F.col("_old").isNull())
+        first_changed = diff.agg(F.min("scan_id")).first()[0]
+        refresh = fresh
+        if first_changed is None:
+            break
+        frontier = first_changed
+    events = refresh.join(fetched, ["scan_id", "link"])
+    last = events.groupBy("link").agg(
+        F.max_by("price_text", "scan_id").alias("_new_price"), F.count(F.lit(1)).cast("int").alias("refreshed")
+    )
+    final = state.select("link", F.col("price_text").alias("_stored")).join(last, "link", "full_outer")
     return final.select(
         "link",
-        F.when(F.col("refreshed").isNotNull(), F.col("price_text")).otherwise(F.col("_stored")).alias("price_text"),
+        F.when(F.col("refreshed").isNotNull(), F.col("_new_price")).otherwise(F.col("_stored")).alias("price_text"),
         F.coalesce(F.col("refreshed"), F.lit(0)).cast("int").alias("refreshed"),
     )
 

@@ -7,7 +7,9 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from lotwatch.functions.html import Selector, first_texts, page_cards
+from lotwatch.functions import html as fast_html
+from lotwatch.functions.html import Selector
+from tests.html_reference import first_texts, page_cards
 from lotwatch.functions.layout import DEFAULT_LAYOUT as L
 from lotwatch.operators.pages import PageScan
 from lotwatch.plans import crawl
@@ -113,7 +115,19 @@ def test_scan_summary_counts_agree(crawled):
         assert r.usable_pages == sum(1 for (s, _) in expected["usable"] if s == r.scan_id)
 
 
-def test_first_texts_reads_html_like_a_browser():
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fast_scanner_equals_reference_parser(scale):
+    for r in _table(scale, "index_pages"):
+        if r["html"] is not None:
+            assert fast_html.page_cards(r["html"], L.card, L.card_price) == page_cards(r["html"], L.card, L.card_price)
+    for r in _table(scale, "detail_pages"):
+        if r["html"] is not None:
+            assert fast_html.first_texts(r["html"], L.detail_fields) == first_texts(r["html"], L.detail_fields)
+
+
+@pytest.mark.parametrize("read", ["fast", "reference"])
+def test_first_texts_reads_html_like_a_browser(read):
+    first_texts_ = fast_html.first_texts if read == "fast" else first_texts
     sel = {
         "price": Selector("b", "class", "pv7dd"),
         "brand": Selector("span", "itemprop", "brand", exact=True),
@@ -127,16 +141,18 @@ def test_first_texts_reads_html_like_a_browser():
         '<b class="big pv7dd">  650.000.000&nbsp;đ\n</b><span itemprop="brand">\n <a href="/x">Tamura</a> &amp; co\n</span>'
         '<span class="adr5q flex-1">Q1, <i>Huế</i></span><span class=bcLastItem_x2>A<br>B</span><p>unclosed'
     )
-    assert first_texts(page, sel) == {"price": "650.000.000\xa0đ", "brand": "Tamura & co", "address": "Q1, Huế", "title": "AB"}
+    assert first_texts_(page, sel) == {"price": "650.000.000\xa0đ", "brand": "Tamura & co", "address": "Q1, Huế", "title": "AB"}
 
 
-def test_page_cards_positions_hrefs_and_prices():
+@pytest.mark.parametrize("read", ["fast", "reference"])
+def test_page_cards_positions_hrefs_and_prices(read):
+    page_cards_ = fast_html.page_cards if read == "fast" else page_cards
     page = (
         '<a class="cl9xa z" href="/xe/1.htm"><span class="pc3vb"> 1 &amp; <b>2</b></span><span class="pc3vb">x</span></a>'
         '<a class="cl9xa">no href</a><a class="cl9xa" href=""><div><span class="pc3vb">3</span></div></a>'
         '<a class="other" href="/xe/9.htm"><span class="pc3vb">9</span></a><a class="cl9xa" href="/xe/4.htm">no price</a>'
     )
-    assert page_cards(page, L.card, L.card_price) == [("/xe/1.htm", "1 & 2"), (None, None), ("", "3"), ("/xe/4.htm", None)]
+    assert page_cards_(page, L.card, L.card_price) == [("/xe/1.htm", "1 & 2"), (None, None), ("", "3"), ("/xe/4.htm", None)]
 
 
 def _links_of_scan(pages, scan_id, state, run=40, max_pages=999):
