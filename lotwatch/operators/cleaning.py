@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions import parsing, rules
+from lotwatch.operators.partitions import spread_for_cpu
 
 # The fourteen text fields extracted from an ad page, in page order.
 RAW_FIELDS = (
@@ -72,9 +73,10 @@ def typed_listing_columns() -> list[Column]:
 def conform(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type every raw row into listing columns, keeping the ``keep`` columns in front.
 
-    No row is validated or dropped.
+    No row is validated or dropped. Typing is regular-expression work per row, so a raw
+    table that arrives in fewer splits than cores is spread first.
     """
-    return raw.select(*[F.col(c) for c in keep], *typed_listing_columns())
+    return spread_for_cpu(raw).select(*[F.col(c) for c in keep], *typed_listing_columns())
 
 
 def row_order_key(df: DataFrame, time_col: str | None = "fetched_at", newest: bool = True) -> Column:
@@ -110,7 +112,7 @@ def latest_per_key(
 
 def typed_with_order(raw: DataFrame, keep: Sequence[str] = (), newest: bool = True) -> DataFrame:
     """Typed listing columns plus ``_order``, the row preference computed on the raw row."""
-    return raw.select(
+    return spread_for_cpu(raw).select(
         *[F.col(c) for c in keep], *typed_listing_columns(), row_order_key(raw, newest=newest).alias("_order")
     )
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.layout import DEFAULT_LAYOUT, SiteLayout
@@ -120,16 +120,21 @@ def compute_marts(listings: DataFrame) -> dict[str, DataFrame]:
 def publish_marts(spark: SparkSession, listings: DataFrame, writer: TableWriter) -> DataFrame:
     """Replace every mart's table with ``writer``; one summary row (mart, row_count) per mart.
 
-    The listings table is read once and cached for the four marts. Every mart is
+    The listings table is read once and cached for the four marts, and row counts are
+    observed while each table is written, so no mart is computed twice. Every mart is
     attempted; if any fails, ``ExportFailed`` names all the failed ones.
     """
     cached = listings.persist(StorageLevel.MEMORY_AND_DISK)
+    observed = {}
     try:
-        tables = compute_marts(cached)
+        tables = {}
+        for name, df in compute_marts(cached).items():
+            observed[name] = Observation(name)
+            tables[name] = df.observe(observed[name], F.count(F.lit(1)).alias("rows"))
         export_tables(tables, writer)
-        counts = [(name, df.count()) for name, df in tables.items()]
     finally:
         cached.unpersist()
+    counts = [(name, int(obs.get["rows"])) for name, obs in observed.items()]
     return spark.createDataFrame(counts, "mart string, row_count long")
 
 
