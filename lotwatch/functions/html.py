@@ -21,9 +21,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 import re
+import sys
 from html import unescape
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -287,3 +289,8 @@ def scan_cards(
             yield pd.DataFrame({c: pd.array(v, dtype=dtypes[c]) for c, v in out.items()})
 
     return pages.select(*carry, html).mapInPandas(_scan, schema)
+
+
+# The functions above run in Spark's Python workers. Shipping this module's code by value
+# with each task means workers need not have the package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lotwatch.functions import scoring
 from lotwatch.functions.layout import DEFAULT_LAYOUT, SiteLayout
 from lotwatch.operators import cleaning
+from lotwatch.operators.joins import broadcast_if_small
 from lotwatch.plans import crawl, loads, marts
 from lotwatch.sources import versions
 from lotwatch.sources.tables import read_table
@@ -180,11 +181,12 @@ def stream_deal_alerts(
 ) -> DataFrame:
     """Alerts for arriving ads priced at or below ``great`` percent of identical cars' median.
 
-    The medians come from the listings table. Per (batch, link) the stream keeps the
+    The medians come from the listings table, computed once and broadcast when their
+    measured size allows. Per (batch, link) the stream keeps the
     preferred valid row in its state; each micro-batch re-judges the keys it changed and
     merges them into a new alerts version.
     """
-    baseline = marts.market_baseline(listings).select(*marts.PEER_KEYS, "median_price")
+    baseline = broadcast_if_small(marts.market_baseline(listings).select(*marts.PEER_KEYS, "median_price"))
     raw = read_stream(spark, landing, "raw_ads", max_files)
     valid = cleaning.valid_rows(raw, keep=("batch_id",))
     cols = [c for c in cleaning.LISTING_COLUMNS if c != "link"]
@@ -192,7 +194,7 @@ def stream_deal_alerts(
     survivors = best.select("batch_id", "link", *[F.col(f"_row.{c}").alias(c) for c in cols])
 
     def publish(updates: DataFrame, epoch: int) -> None:
-        priced = updates.join(F.broadcast(baseline), list(marts.PEER_KEYS))
+        priced = updates.join(baseline, list(marts.PEER_KEYS))
         alerts = priced.where(F.col("price") * 100 <= F.col("median_price") * great).select(
             "batch_id",
             "link",
