@@ -109,5 +109,10 @@ def score_value(price: Column | str, lo: Column | str, hi: Column | str) -> Colu
     )
 
 
+def total_score(year_score: Column | str, usage_score: Column | str, value_score: Column | str) -> Column:
+    """Sum of the three scores, added in that order and not rounded again."""
+    return _col(year_score) + _col(usage_score) + _col(value_score)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

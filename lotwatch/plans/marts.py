@@ -166,7 +166,7 @@ def scored_listings(listings: DataFrame, current_year: int = 2026) -> DataFrame:
         scoring.score_usage("km_per_year").alias("score_usage"),
         scoring.score_value("price", "_lo", "_hi").alias("score_value"),
     )
-    return scored.withColumn("total_score", F.col("score_year") + F.col("score_usage") + F.col("score_value"))
+    return scored.withColumn("total_score", scoring.total_score("score_year", "score_usage", "score_value"))
 
 
 def score_listings(listings: DataFrame, current_year: int = 2026) -> DataFrame:

@@ -18,3 +18,8 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The stored table ``name`` under ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def read_listings(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """The whole listings table at ``path`` (a folder or file in ``file_format``)."""
+    return spark.read.format(file_format).load(path)
