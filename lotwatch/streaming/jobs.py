@@ -120,12 +120,15 @@ def stream_price_state(
     paths: StreamPaths,
     layout: SiteLayout = DEFAULT_LAYOUT,
     max_files: int | None = None,
+    compact_every: int = 10,
 ) -> DataFrame:
     """The price state kept current from arriving ad pages.
 
     Per link the stream's state holds the price of its latest fetch, so a late page with
-    an older fetch time never overwrites a newer one. Each micro-batch merges the links
-    it changed into a new state version.
+    an older fetch time never overwrites a newer one. Each micro-batch writes only the
+    links it changed, as a delta; every ``compact_every`` micro-batches the deltas are
+    folded into a full snapshot. The state never stops growing, so a micro-batch costs
+    what it changed, not the size of the state.
     """
     pages = read_stream(spark, landing, "detail_pages", max_files)
     prices = crawl.detail_prices(pages, layout)
@@ -134,11 +137,28 @@ def stream_price_state(
     base = start_state.select("link", "price_text")
 
     def publish(updates: DataFrame, epoch: int) -> None:
-        current = latest_or(spark, paths.output, base)
-        versions.write_attempt(_merge_by_key(current, updates, ["link"]), paths.output, epoch)
+        versions.write_attempt(updates, f"{paths.output}/deltas", epoch)
+        if (epoch + 1) % compact_every == 0:
+            versions.write_attempt(current_price_state(spark, paths.output, base), f"{paths.output}/snapshots", epoch)
 
     run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(publish), paths.checkpoint)
-    return latest_or(spark, paths.output, base)
+    return current_price_state(spark, paths.output, base)
+
+
+def current_price_state(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
+    """The newest snapshot (else ``base``) with every later delta applied, newest delta winning."""
+    snapshot = versions.latest_version(spark, f"{root}/snapshots")
+    start = spark.read.parquet(snapshot.path) if snapshot else base
+    since = snapshot.last_batch if snapshot else -1
+    deltas = [v for v in versions.list_versions(spark, f"{root}/deltas") if v.last_batch > since]
+    if not deltas:
+        return start
+    stacked = None
+    for v in deltas:
+        rows = spark.read.parquet(v.path).withColumn("_epoch", F.lit(v.last_batch))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    newest = stacked.groupBy("link").agg(F.max_by("price_text", "_epoch").alias("price_text"))
+    return _merge_by_key(start, newest, ["link"])
 
 
 # ---- listings upserts --------------------------------------------------------------------

@@ -71,8 +71,9 @@ def test_price_state_stream_never_lets_late_pages_win(spark):
     d = data_dir("odd")
     start = read_table(spark, d, "price_state")
     paths = _paths()
-    got = _feed_with_restarts(_stage("detail_pages", "odd", "fetched_at"), "detail_pages",
-                              lambda landing: jobs.stream_price_state(spark, landing, start, paths))
+    got = _feed_with_restarts(_stage("detail_pages", "odd", "fetched_at", chunks=5), "detail_pages",
+                              lambda landing: jobs.stream_price_state(spark, landing, start, paths, max_files=1,
+                                                                      compact_every=2))
     _same(got, crawl.advance_price_state(start, read_table(spark, d, "detail_pages")))
 
 
