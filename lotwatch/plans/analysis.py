@@ -7,7 +7,8 @@
 * repost_candidates: the same car listed under several links;
 * model_name_variants: names that split one model into several groups;
 * listings_quality_check: the listing rules checked on the stored table;
-* approx_price_quantiles, approx_top_models: sketch-based summaries.
+* approx_price_quantiles, approx_top_models: sketch-based summaries;
+* regional_price_index, depreciation_by_brand: regional and brand-level price views.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from lotwatch.functions import rules, scoring
 from lotwatch.functions.parsing import normalized_name
 from lotwatch.operators.joins import broadcast_if_small
-from lotwatch.operators.medians import median_from_counts
+from lotwatch.operators.medians import group_median, median_from_counts
 from lotwatch.operators.windows import top_n
-from lotwatch.plans.marts import REGION_KEYS, priced_against_peers, regional_stats
+from lotwatch.plans.marts import REGION_KEYS, depreciation, priced_against_peers, regional_stats
 from lotwatch.sources.tables import read_table
 
 
@@ -186,6 +187,42 @@ def approx_top_models(raw: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.col("est_rows").desc(), "brand", "model").limit(k)
 
 
+def regional_price_index(listings: DataFrame, min_count: int = 5) -> DataFrame:
+    """Each location's lower median price per model year against the national one, as an index.
+
+    ``price_index`` is 100 times the regional median over the national median of the
+    same model year, one decimal; regional groups need ``min_count`` listings. The
+    national medians have one row per year, a bounded side that is broadcast.
+    """
+    regional = group_median(listings, ["location", "year"], min_count=min_count, count_name="listings")
+    national = group_median(listings, ["year"], count_name="_n", median_name="national_median_price").drop("_n")
+    joined = regional.join(F.broadcast(national), "year")
+    index = F.round(F.col("median_price") / F.col("national_median_price") * 100, 1)
+    return joined.select("location", "year", "listings", "median_price", "national_median_price", index.alias("price_index"))
+
+
+def depreciation_by_brand(listings: DataFrame) -> DataFrame:
+    """Per brand: model-year pairs in the depreciation mart and their mean yearly loss.
+
+    ``mean_depreciation_pct`` is the plain mean of the pairs' rates, two decimals; the
+    rates have two decimals, so the mean is taken exactly in decimal arithmetic and only
+    then rounded, halves away from zero.
+    """
+    rates = depreciation(listings)
+    return rates.groupBy("brand").agg(
+        F.count(F.lit(1)).alias("year_pairs"),
+        F.round(F.avg(F.col("depreciation_per_year_pct").cast("decimal(20,2)")), 2).cast("double").alias("mean_depreciation_pct"),
+    )
+
+
+def run_regional_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regional_price_index(read_table(spark, tables_dir, "listings"))
+
+
+def run_depreciation_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return depreciation_by_brand(read_table(spark, tables_dir, "listings"))
+
+
 def run_top_deals_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_deals_per_location(read_table(spark, tables_dir, "listings"))
 

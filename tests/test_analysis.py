@@ -23,6 +23,8 @@ REPORTS = [
     ("repost_candidates", analysis.repost_candidates),
     ("model_name_variants", analysis.model_name_variants),
     ("listings_quality_check", analysis.listings_quality_check),
+    ("regional_price_index", analysis.regional_price_index),
+    ("depreciation_by_brand", analysis.depreciation_by_brand),
 ]
 
 
