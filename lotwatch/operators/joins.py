@@ -19,7 +19,12 @@ def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """Return ``small`` marked for broadcast when it has at most ``max_rows`` rows.
 
     The side is persisted and counted first, so the count is exact and the join that
-    follows reuses the materialised rows instead of computing them again.
+    follows reuses the materialised rows instead of computing them again. A side found
+    too large is released at once and joined by shuffle, so at most ``max_rows`` rows
+    are ever kept in the cache by one call.
     """
     kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return small

@@ -59,6 +59,10 @@ class PageScan:
         self.layout = layout
         self.scanned = stored_cards(index_pages, layout).persist(StorageLevel.MEMORY_AND_DISK)
 
+    def release(self) -> None:
+        """Drop the cached card rows once every result built from this scan has been used."""
+        self.scanned.unpersist()
+
     @property
     def versions(self) -> DataFrame:
         """One row per distinct stored page row with its card count (identical repeats merge)."""

@@ -88,3 +88,25 @@ def test_recommendation_scores(spark):
 def test_deals_plan_broadcasts_baseline(spark, sf001):
     plan = marts.market_deals(read_table(spark, sf001, "listings"))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def _executed_plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_top_k_marts_limit_groups_before_the_shuffle(spark, sf001):
+    listings = read_table(spark, sf001, "listings")
+    for build in (marts.regional_trends, marts.budget_recommendations):
+        assert "WindowGroupLimit" in _executed_plan(build(listings))
+
+
+def test_marts_and_cleaning_run_no_python(spark, sf001):
+    from lotwatch.operators.cleaning import clean_listings
+
+    listings = read_table(spark, sf001, "listings")
+    built = [b(listings) for b in (marts.market_deals, marts.regional_trends, marts.depreciation, marts.budget_recommendations)]
+    built.append(clean_listings(read_table(spark, sf001, "raw_ads")))
+    for df in built:
+        plan = _executed_plan(df)
+        assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
