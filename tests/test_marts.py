@@ -110,3 +110,13 @@ def test_marts_and_cleaning_run_no_python(spark, sf001):
     for df in built:
         plan = _executed_plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
+
+
+def test_baseline_join_falls_back_to_shuffle_above_the_limit(spark, sf001):
+    listings = read_table(spark, sf001, "listings")
+    base = marts.market_baseline(listings)
+    hinted = marts.attach_baseline(listings, base)
+    unhinted = marts.attach_baseline(listings, base, max_broadcast_rows=0)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in unhinted._jdf.queryExecution().analyzed().toString()
+    assert sorted(unhinted.collect()) == sorted(hinted.collect())
