@@ -112,8 +112,8 @@ def test_marts_and_cleaning_run_no_python(spark, sf001):
         assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
 
 
-def test_baseline_join_falls_back_to_shuffle_above_the_limit(spark, sf001):
-    listings = read_table(spark, sf001, "listings")
+def test_baseline_join_falls_back_to_shuffle_above_the_limit(spark, sf01):
+    listings = read_table(spark, sf01, "listings")
     base = marts.market_baseline(listings)
     hinted = marts.attach_baseline(listings, base)
     unhinted = marts.attach_baseline(listings, base, max_broadcast_rows=0)
