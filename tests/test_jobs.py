@@ -42,6 +42,8 @@ def test_load_batch_skips_missing_old_and_invalid(spark, tables, scratch):
     csv_io.write_raw_batch(raw.where(F.col("batch_id") == newest), f"{scratch}/b")
     first = loads.load_batch(spark, f"{scratch}/b", f"{scratch}/t", newest, start=tables["listings"])
     assert first.status == "loaded"
+    rejected = spark.read.parquet(versions.latest_version(spark, loads.rejected_root(f"{scratch}/t")).path)
+    assert rejected.count() > 0 and rejected.where("reason is null").count() == 0
     assert loads.load_batch(spark, f"{scratch}/b", f"{scratch}/t", newest, start=tables["listings"]).status == "already loaded"
     csv_io.write_raw_batch(raw.where(F.col("batch_id") == newest).withColumn("link", F.lit("ftp://x")), f"{scratch}/bad")
     assert loads.load_batch(spark, f"{scratch}/bad", f"{scratch}/t", newest + 1).status == "no valid rows"
