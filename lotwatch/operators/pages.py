@@ -128,12 +128,14 @@ class PageScan:
 
         A page is bad when its HTML is missing, its status is not 2xx, or it has no card.
         Among good pages sorted by number, page p is usable exactly when it is the p-th,
-        which one window over the (few) pages of each scan tells.
+        which one window over each scan's pages tells; pages beyond ``max_pages`` are
+        dropped first, so the window never holds more than ``max_pages`` rows.
         """
-        good = self.pages.where(F.col("has_html") & is_ok_status() & (F.col("cards") > 0) & (F.col("page_no") >= 1))
+        in_range = F.col("page_no").between(1, max_pages)
+        good = self.pages.where(F.col("has_html") & is_ok_status() & (F.col("cards") > 0) & in_range)
         w = Window.partitionBy("scan_id").orderBy("page_no")
         numbered = good.select("*", F.row_number().over(w).alias("_rank"))
-        return numbered.where((F.col("page_no") == F.col("_rank")) & (F.col("page_no") <= max_pages)).drop("_rank")
+        return numbered.where(F.col("page_no") == F.col("_rank")).drop("_rank")
 
     def usable_cards(self, max_pages: int = 999) -> DataFrame:
         """Cards on usable pages whose link resolves (missing or empty hrefs dropped)."""

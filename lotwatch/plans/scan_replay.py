@@ -28,6 +28,7 @@ from lotwatch.functions.layout import DEFAULT_LAYOUT, SiteLayout
 from lotwatch.operators import changes
 from lotwatch.operators.pages import PageScan
 from lotwatch.plans import crawl
+from lotwatch.sources import versions
 from lotwatch.sources.tables import read_table
 
 REFRESH_DDL = "scan_id bigint, link string"
@@ -79,6 +80,7 @@ def replay_scans(
     of them with a fetched ad page in that run takes the page's price text.
     """
     level = StorageLevel.MEMORY_AND_DISK
+    versions.shared_checkpoint_dir(spark)
     cards = PageScan(index_pages, layout).usable_cards(max_pages).select(
         "scan_id", "page_no", "pos", "link", "price_text"
     ).persist(level)

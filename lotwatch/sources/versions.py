@@ -79,13 +79,26 @@ def write_attempt(df: DataFrame, root: str, last_batch: int) -> str | None:
     return path
 
 
+def shared_checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+
+    ``DataFrame.checkpoint`` writes to the context's checkpoint folder; when the context
+    has none yet but the session names one, the context is pointed at it.
+    """
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir is not set; it must name shared storage")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the cluster's shared checkpoint directory.
 
     ``spark.checkpoint.dir`` must name storage every executor can reach; each call
     returns a fresh path, so runs never share or clean up each other's files.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name shared storage")
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/lotwatch/{purpose}-{uuid.uuid4().hex}"
