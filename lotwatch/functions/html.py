@@ -18,10 +18,10 @@ trailing Unicode whitespace removed. The first matching element in document orde
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
 import re
 import sys
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
@@ -61,8 +61,12 @@ class Selector:
         return got == self.value if self.exact else self.value in got.split()
 
     def could_match(self, tag: str, raw_attrs: str) -> bool:
-        """Cheap test on the unparsed attribute text; False means it cannot match."""
-        return tag == self.tag and self.value in raw_attrs
+        """Cheap test on the unparsed attribute text; False means it cannot match.
+
+        Attribute text with a character reference is always parsed, since the value may
+        only appear once decoded.
+        """
+        return tag == self.tag and (self.value in raw_attrs or "&" in raw_attrs)
 
 
 # One pass over the page finds comments, script and style elements (skipped whole, so
