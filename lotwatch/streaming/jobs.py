@@ -14,7 +14,7 @@ nor repeats an input row:
 Results that change as data arrives (counts, states, tables) are written by
 ``foreachBatch`` as complete versions named after the micro-batch; readers take the
 newest complete version (see ``lotwatch.sources.versions``). No watermark drops late
-rows: the contracts count every row, however late, so state is kept per key.
+rows: every row counts, however late it arrives, so state is kept per key.
 """
 
 from __future__ import annotations
@@ -203,7 +203,7 @@ def stream_deal_alerts(
 
     The medians come from the listings table, computed once and broadcast when their
     measured size allows. Per (batch, link) the stream keeps the
-    preferred valid row in its state; each micro-batch re-judges the keys it changed and
+    preferred valid row in its state; each micro-batch re-checks the keys it changed and
     merges them into a new alerts version.
     """
     baseline = broadcast_if_small(marts.market_baseline(listings).select(*marts.PEER_KEYS, "median_price"))

@@ -135,6 +135,7 @@ def test_first_texts_reads_html_like_a_browser(read):
         "title": Selector("span", "class", "bcLastItem_x2"),
         "seats": Selector("span", "itemprop", "seats", exact=True),
     }
+    # A made-up ad page with the awkward markup the scanner must read correctly.
     page = (
         "<script>var s = \"<b class='pv7dd'>in script</b>\";</script>"
         '<!-- <b class="pv7dd">1 đ</b> --><span class="flex-1 adr5q">other order</span>'
@@ -147,6 +148,7 @@ def test_first_texts_reads_html_like_a_browser(read):
 @pytest.mark.parametrize("read", ["fast", "reference"])
 def test_page_cards_positions_hrefs_and_prices(read):
     page_cards_ = fast_html.page_cards if read == "fast" else page_cards
+    # A made-up listing page: cards with and without href or price.
     page = (
         '<a class="cl9xa z" href="/xe/1.htm"><span class="pc3vb"> 1 &amp; <b>2</b></span><span class="pc3vb">x</span></a>'
         '<a class="cl9xa">no href</a><a class="cl9xa" href=""><div><span class="pc3vb">3</span></div></a>'

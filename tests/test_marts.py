@@ -32,7 +32,7 @@ def test_mart_matches_reference_sql(spark, sf01, name, build):
 
 
 def _listings(spark, rows):
-    """Listings rows given as (link, price_millions, year, km) in one peer group."""
+    """Made-up listings given as (link, price_millions, year, km), all in one peer group."""
     full = [
         (link, None, m * 1_000_000, km, "Mazda", "CX-5", year, "Huế", "Tự động", "Xăng")
         for link, m, year, km in rows
