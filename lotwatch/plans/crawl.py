@@ -5,7 +5,8 @@ Listing pages:
 * classify_changes, cut_at_unchanged_run, detect_changes, changed_links_full_scan:
   new and re-priced ads against the state, with and without the early stop;
 * scan_summary: a crawl report per run;
-* listing_lifespan, unseen_listings, approx_unique_ads_per_day: how ads come and go.
+* listing_lifespan, unseen_listings, approx_unique_ads_per_day: how ads come and go;
+* stale_state_links: state entries no recent run has shown.
 
 Ad pages:
 * extract_details: the fourteen raw fields of every fetched ad page;
@@ -124,6 +125,23 @@ def approx_unique_ads_per_day(scan: PageScan, rsd: float = 0.01) -> DataFrame:
     return shown.groupBy(utc_date("fetched_at").alias("day")).agg(F.approx_count_distinct("link", rsd).alias("unique_links"))
 
 
+def stale_state_links(scan: PageScan, state: DataFrame, recent_runs: int = 7) -> DataFrame:
+    """Price-state links that no stored listing page of the last ``recent_runs`` runs shows.
+
+    The state keeps every ad ever fetched; these links are the ones a crawler could stop
+    comparing against. ``last_seen_scan`` is the newest run that showed the link, NULL
+    if none did. The cut-off run is found as a top-k over the distinct run ids.
+    """
+    runs = scan.versions.select("scan_id").distinct()
+    recent = runs.orderBy(F.col("scan_id").desc()).limit(recent_runs).agg(F.min("scan_id").alias("_since"))
+    seen = scan.all_cards.where(F.col("link").isNotNull()).groupBy("link").agg(F.max("scan_id").alias("last_seen_scan"))
+    since = recent.first()["_since"]
+    stale = state.select("link", "price_text").join(seen, "link", "left")
+    if since is not None:
+        stale = stale.where(F.col("last_seen_scan").isNull() | (F.col("last_seen_scan") < since))
+    return stale.select("link", "price_text", "last_seen_scan")
+
+
 # ---- ad pages -------------------------------------------------------------------------
 
 
@@ -246,5 +264,9 @@ def run_advance_price_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return advance_price_state(read_table(spark, tables_dir, "price_state"), read_table(spark, tables_dir, "detail_pages"))
 
 
+def run_stale_state_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stale_state_links(_scan(spark, tables_dir), read_table(spark, tables_dir, "price_state"))
+
+
 def run_card_detail_price_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return card_detail_price_mismatch(_scan(spark, tables_dir), read_table(spark, tables_dir, "detail_pages"))

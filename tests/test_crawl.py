@@ -210,3 +210,24 @@ def test_replay_scans_equals_sequential_loop(spark, scale):
     got = scan_replay.replay_scans(spark, read_table(spark, d, "index_pages"), read_table(spark, d, "detail_pages"),
                                    read_table(spark, d, "price_state"))
     assert {r.link: (r.price_text, r.refreshed) for r in got.collect()} == {k: (v, refreshed[k]) for k, v in state.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stale_state_links_equal_a_loop(spark, scale):
+    last_seen = {}
+    scans = set()
+    for r in _table(scale, "index_pages"):
+        scans.add(r["scan_id"])
+        if r["html"] is None:
+            continue
+        for href, _ in page_cards(r["html"], L.card, L.card_price):
+            if href:
+                link = L.origin + href
+                last_seen[link] = max(last_seen.get(link, r["scan_id"]), r["scan_id"])
+    since = sorted(scans, reverse=True)[:7][-1]
+    state = _table(scale, "price_state")
+    want = {r["link"]: (r["price_text"], last_seen.get(r["link"])) for r in state
+            if last_seen.get(r["link"]) is None or last_seen[r["link"]] < since}
+    d = data_dir(scale)
+    got = crawl.stale_state_links(PageScan(read_table(spark, d, "index_pages")), read_table(spark, d, "price_state"))
+    assert {r.link: (r.price_text, r.last_seen_scan) for r in got.collect()} == want
