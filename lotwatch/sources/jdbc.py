@@ -3,7 +3,8 @@
 ``export_tables`` writes every table even when an earlier one fails, then raises one
 error naming every failure, so a bad table never hides behind a reported success.
 The writer is a parameter: ``jdbc_writer`` replaces database tables over JDBC,
-``parquet_writer`` replaces Parquet folders (for a lake, or where no database is at hand).
+``parquet_writer`` publishes new versions of Parquet tables (for a lake, or where no
+database is at hand).
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from lotwatch.sources import versions
+
 TableWriter = Callable[[str, DataFrame], None]
 
 
@@ -33,10 +36,16 @@ def jdbc_writer(url: str, properties: Mapping[str, str]) -> TableWriter:
 
 
 def parquet_writer(root: str) -> TableWriter:
-    """Replace ``<root>/<name>`` with each DataFrame as Parquet."""
+    """Publish each DataFrame as the next version of the Parquet table ``<root>/<name>``.
+
+    Nothing is deleted: the previous version stays until the caller removes it, and
+    readers take the newest complete one (``versions.latest_version``).
+    """
 
     def write(name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
+        table = f"{root.rstrip('/')}/{name}"
+        latest = versions.latest_version(df.sparkSession, table)
+        versions.write_version(df, table, 0 if latest is None else latest.last_batch + 1)
 
     return write
 
