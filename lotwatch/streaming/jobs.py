@@ -208,10 +208,7 @@ def stream_deal_alerts(
     """
     baseline = broadcast_if_small(marts.market_baseline(listings).select(*marts.PEER_KEYS, "median_price"))
     raw = read_stream(spark, landing, "raw_ads", max_files)
-    valid = cleaning.valid_rows(raw, keep=("batch_id",))
-    cols = [c for c in cleaning.LISTING_COLUMNS if c != "link"]
-    best = valid.groupBy("batch_id", "link").agg(F.min_by(F.struct(*cols), "_order").alias("_row"))
-    survivors = best.select("batch_id", "link", *[F.col(f"_row.{c}").alias(c) for c in cols])
+    survivors = cleaning.clean_listings(raw, per=("batch_id", "link"))
 
     def publish(updates: DataFrame, epoch: int) -> None:
         priced = updates.join(baseline, list(marts.PEER_KEYS))
