@@ -41,11 +41,9 @@ class DailyPaths:
 
     root: str
 
-    def raw_batch(self, batch_id: int) -> str:
-        return f"{self.root}/raw/batch={batch_id}"
-
-    def state(self, batch_id: int) -> str:
-        return f"{self.root}/state/batch={batch_id}"
+    @property
+    def raw_root(self) -> str:
+        return f"{self.root}/raw"
 
     @property
     def state_root(self) -> str:
@@ -92,21 +90,26 @@ def ingest_batch(
     """Write the raw batch of one crawl run, then the advanced price state.
 
     The batch is written before the state, so a stop between the two leaves the state
-    unchanged and the next run re-detects the same ads. Nothing is written when no ad
-    changed. Returns the batch as written, or None.
+    unchanged and the next run re-detects the same ads. Each write goes to a folder of
+    its own attempt and only a complete one (with Spark's ``_SUCCESS`` marker) counts,
+    so a stop in the middle of a write never blocks or corrupts the rerun. Nothing is
+    written when no ad changed. Returns the batch as written, or None.
     """
-    batch_path, state_path = paths.raw_batch(batch_id), paths.state(batch_id)
-    if versions.exists(spark, f"{state_path}/_SUCCESS"):
-        return csv_io.read_raw_csv(spark, batch_path) if versions.exists(spark, batch_path) else None
+    done_state = versions.complete_version(spark, paths.state_root, batch_id)
+    done_batch = versions.complete_version(spark, paths.raw_root, batch_id)
+    if done_state is not None:
+        return csv_io.read_raw_csv(spark, done_batch.path) if done_batch is not None else None
     rows = refresh_batch(index_pages, detail_pages, state, scan_id, layout=layout).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rows.isEmpty():
             return None
-        if not versions.exists(spark, f"{batch_path}/_SUCCESS"):
-            csv_io.write_raw_batch(rows, batch_path)
-        written = csv_io.read_raw_csv(spark, batch_path)
+        if done_batch is None:
+            csv_io.write_raw_batch(rows, versions.attempt_path(paths.raw_root, batch_id))
+            done_batch = versions.complete_version(spark, paths.raw_root, batch_id)
+        written = csv_io.read_raw_csv(spark, done_batch.path)
         fetched = written.select("link", "fetched_at", "price_text")
-        csv_io.write_price_state(changes.advance_price_state(state, fetched), state_path)
+        advanced = changes.advance_price_state(state, fetched)
+        csv_io.write_price_state(advanced, versions.attempt_path(paths.state_root, batch_id))
     finally:
         rows.unpersist()
     return written
@@ -157,7 +160,9 @@ def daily_run(
     latest_state = versions.latest_version(spark, paths.state_root)
     state = csv_io.read_price_state(spark, latest_state.path) if latest_state else start_state
     ingest_batch(spark, index_pages, detail_pages, state, scan_id, batch_id, paths)
-    outcome = loads.load_batch(spark, paths.raw_batch(batch_id), paths.listings_root, batch_id, start=start_listings)
+    batch = versions.complete_version(spark, paths.raw_root, batch_id)
+    batch_path = batch.path if batch is not None else versions.attempt_path(paths.raw_root, batch_id)
+    outcome = loads.load_batch(spark, batch_path, paths.listings_root, batch_id, start=start_listings)
     table, _ = loads.current_table(spark, paths.listings_root, start_listings)
     if outcome.table is not None:
         table = outcome.table

@@ -66,15 +66,25 @@ def write_version(df: DataFrame, root: str, last_batch: int) -> str:
     return path
 
 
+def complete_version(spark: SparkSession, root: str, last_batch: int) -> Version | None:
+    """The complete version for ``last_batch`` under ``root``, if one was written."""
+    return next((v for v in list_versions(spark, root) if v.last_batch == last_batch), None)
+
+
+def attempt_path(root: str, last_batch: int) -> str:
+    """A fresh folder for one attempt at writing the version for ``last_batch``."""
+    return f"{root.rstrip('/')}/batch={int(last_batch)}-{uuid.uuid4().hex[:12]}"
+
+
 def write_attempt(df: DataFrame, root: str, last_batch: int) -> str | None:
     """Write the version for ``last_batch`` unless a complete one exists; None if it did.
 
     Each attempt gets a folder of its own, so a retry after a failure never touches the
     files of the failed attempt, and readers only ever see complete versions.
     """
-    if any(v.last_batch == last_batch for v in list_versions(df.sparkSession, root)):
+    if complete_version(df.sparkSession, root, last_batch) is not None:
         return None
-    path = f"{root.rstrip('/')}/batch={int(last_batch)}-{uuid.uuid4().hex[:12]}"
+    path = attempt_path(root, last_batch)
     df.write.mode("errorifexists").parquet(path)
     return path
 

@@ -24,8 +24,8 @@ def test_ingest_writes_batch_then_state(spark, tables, scratch):
     paths = jobs.DailyPaths(scratch)
     batch = jobs.ingest_batch(spark, tables["index_pages"], tables["detail_pages"], tables["price_state"], scan_id, 7, paths)
     assert batch is not None and batch.count() > 0
-    assert versions.exists(spark, paths.raw_batch(7) + "/_SUCCESS") and versions.exists(spark, paths.state(7) + "/_SUCCESS")
-    state = csv_io.read_price_state(spark, paths.state(7))
+    assert versions.complete_version(spark, paths.raw_root, 7) is not None
+    state = csv_io.read_price_state(spark, versions.complete_version(spark, paths.state_root, 7).path)
     assert state.count() >= tables["price_state"].count()
     # every refreshed link now holds the price text of its ad page
     refreshed = batch.select("link", F.col("price_text").alias("page_price"))
@@ -77,3 +77,17 @@ def test_export_tries_every_table_and_names_failures(spark):
     with pytest.raises(ExportFailed) as err:
         export_tables({"bad_a": df, "good": df, "bad_b": df}, writer)
     assert written == ["good"] and set(err.value.failures) == {"bad_a", "bad_b"}
+
+
+def test_ingest_ignores_an_abandoned_half_written_batch(spark, tables, scratch):
+    import os
+
+    scan_id = jobs.newest_scan(tables["index_pages"])
+    paths = jobs.DailyPaths(scratch)
+    # made up for the test: what a stop in the middle of writing batch 9 leaves behind
+    os.makedirs(f"{paths.raw_root}/batch=9-abandoned")
+    with open(f"{paths.raw_root}/batch=9-abandoned/part-00000.csv", "w", encoding="utf-8") as f:
+        f.write("fetched_at,link\nnot,a complete batch\n")
+    batch = jobs.ingest_batch(spark, tables["index_pages"], tables["detail_pages"], tables["price_state"], scan_id, 9, paths)
+    assert batch is not None and batch.where(F.col("link") == "a complete batch").count() == 0
+    assert versions.complete_version(spark, paths.raw_root, 9).path.endswith("abandoned") is False
