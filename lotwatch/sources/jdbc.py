@@ -45,7 +45,7 @@ def parquet_writer(root: str) -> TableWriter:
     def write(name: str, df: DataFrame) -> None:
         table = f"{root.rstrip('/')}/{name}"
         latest = versions.latest_version(df.sparkSession, table)
-        versions.write_version(df, table, 0 if latest is None else latest.last_batch + 1)
+        versions.write_attempt(df, table, 0 if latest is None else latest.last_batch + 1)
 
     return write
 

@@ -1,10 +1,12 @@
 """A listings table kept as immutable versions in one folder.
 
-Each version is a Parquet folder ``<root>/batch=<id>`` named after the last raw batch it
-includes (``batch=0`` for a table loaded before any batch). A version counts only once
-Spark has written its ``_SUCCESS`` marker, so a run that dies half-way leaves nothing
-that a reader would pick up, and the previous version stays readable throughout.
-Versions are never overwritten: a job writes the next one beside the last.
+Each version is a Parquet folder ``<root>/batch=<id>-<attempt>`` named after the last
+raw batch it includes (``0`` for a table loaded before any batch). A version counts only
+once Spark has written its ``_SUCCESS`` marker, so a run that dies half-way leaves
+nothing that a reader would pick up, and the previous version stays readable
+throughout. Every attempt writes a folder of its own, so a rerun never trips over the
+leftovers of a failed one. Versions are never overwritten: a job writes the next one
+beside the last.
 
 Listing the folder goes through Hadoop's FileSystem API, so the same code works on a
 local disk, HDFS or an object store.
@@ -56,16 +58,6 @@ def latest_version(spark: SparkSession, root: str) -> Version | None:
     return versions[-1] if versions else None
 
 
-def write_version(df: DataFrame, root: str, last_batch: int) -> str:
-    """Write ``df`` as the version that includes batches up to ``last_batch``.
-
-    Fails rather than replace an existing version folder.
-    """
-    path = f"{root.rstrip('/')}/batch={int(last_batch)}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
 def complete_version(spark: SparkSession, root: str, last_batch: int) -> Version | None:
     """The complete version for ``last_batch`` under ``root``, if one was written."""
     return next((v for v in list_versions(spark, root) if v.last_batch == last_batch), None)
@@ -104,6 +96,12 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
+def publish(df: DataFrame, root: str, last_batch: int) -> str:
+    """Path of the complete version for ``last_batch``, writing it first if there is none."""
+    written = write_attempt(df, root, last_batch)
+    return written or complete_version(df.sparkSession, root, last_batch).path
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the cluster's shared checkpoint directory.
 
