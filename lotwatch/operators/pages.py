@@ -47,6 +47,16 @@ def stored_cards(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataF
     return scan_cards(spread_for_cpu(prepared), layout.card, layout.card_price, carry)
 
 
+def _version_order() -> Column:
+    """Preference among stored rows of one page: latest fetch, then a status, then content."""
+    return F.struct(
+        (-F.col("_fetched_us")).alias("t"),
+        F.col("status_code").isNull().alias("n"),
+        F.col("status_code").alias("s"),
+        F.col("_page_hash").alias("h"),
+    )
+
+
 class PageScan:
     """The cards of a set of stored listing pages, scanned once and reused.
 
@@ -72,14 +82,9 @@ class PageScan:
     @property
     def pages(self) -> DataFrame:
         """One row per page: its latest stored row, with fetched_at, status, has_html and card count."""
-        v = self.versions
-        order = F.struct(
-            (-F.col("_fetched_us")).alias("t"),
-            F.col("status_code").isNull().alias("n"),
-            F.col("status_code").alias("s"),
-            F.col("_page_hash").alias("h"),
+        chosen = latest_per_key(
+            self.versions, PAGE_KEY, _version_order(), ["_fetched_us", "_page_hash", "status_code", "has_html", "cards"]
         )
-        chosen = latest_per_key(v, PAGE_KEY, order, ["_fetched_us", "_page_hash", "status_code", "has_html", "cards"])
         return chosen.select(
             *PAGE_KEY,
             F.timestamp_micros("_fetched_us").alias("fetched_at"),
@@ -92,9 +97,15 @@ class PageScan:
 
     @property
     def cards(self) -> DataFrame:
-        """Cards of the chosen row of each page, one row per (scan_id, page_no, pos)."""
-        chosen = self.pages.select(*_VERSION_KEY)
-        rows = self.scanned.where(F.col("pos").isNotNull()).join(chosen, _VERSION_KEY, "left_semi")
+        """Cards of the chosen row of each page, one row per (scan_id, page_no, pos).
+
+        One window per page marks the rows of its chosen stored row (the same preference
+        as ``pages``); the deduplication that follows reuses that partitioning, so card
+        rows are shuffled once.
+        """
+        w = Window.partitionBy(*PAGE_KEY)
+        ranked = self.scanned.withColumn("_order", _version_order()).withColumn("_best", F.min("_order").over(w))
+        rows = ranked.where((F.col("_order") == F.col("_best")) & F.col("pos").isNotNull())
         return rows.dropDuplicates(["scan_id", "page_no", "pos"]).select(
             "scan_id",
             "page_no",
