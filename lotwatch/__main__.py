@@ -40,6 +40,7 @@ def _report(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="lotwatch")
     sub = parser.add_subparsers(dest="command", required=True)
+    sub.add_parser("list", help="print the names of all reports")
     rep = sub.add_parser("report", help="compute one report and write it as Parquet")
     rep.add_argument("name")
     rep.add_argument("--tables", required=True, help="folder holding <table>.parquet")
@@ -53,6 +54,9 @@ def main(argv: list[str] | None = None) -> None:
     day.add_argument("--jdbc-user")
     day.add_argument("--jdbc-password-env", help="environment variable holding the database password")
     args = parser.parse_args(argv)
+    if args.command == "list":
+        print("\n".join(report_names()))
+        return
 
     spark = SparkSession.builder.appName(f"lotwatch-{args.command}").getOrCreate()
     if args.command == "report":
