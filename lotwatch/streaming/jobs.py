@@ -58,7 +58,7 @@ def read_stream(spark: SparkSession, landing: str, table: str, max_files: int |
     return reader.parquet(landing)
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
+def process_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived, then stop; progress stays in ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -90,7 +90,7 @@ def stream_extract_details(
     """
     pages = read_stream(spark, landing, "detail_pages", max_files)
     fields = crawl.extract_details(pages, layout, distinct=False).dropDuplicates(crawl.DETAIL_KEY)
-    run_until_caught_up(fields.writeStream.format("parquet").option("path", paths.output), paths.checkpoint)
+    process_available(fields.writeStream.format("parquet").option("path", paths.output), paths.checkpoint)
     return spark.read.parquet(paths.output)
 
 
@@ -106,7 +106,7 @@ def stream_fetch_counts(spark: SparkSession, landing: str, paths: StreamPaths, m
     def publish(batch: DataFrame, epoch: int) -> None:
         versions.write_attempt(batch, paths.output, epoch)
 
-    run_until_caught_up(table.writeStream.outputMode("complete").foreachBatch(publish), paths.checkpoint)
+    process_available(table.writeStream.outputMode("complete").foreachBatch(publish), paths.checkpoint)
     return latest_or(spark, paths.output, spark.createDataFrame([], "window_start timestamp, status_code int, pages long"))
 
 
@@ -141,7 +141,7 @@ def stream_price_state(
         if (epoch + 1) % compact_every == 0:
             versions.write_attempt(current_price_state(spark, paths.output, base), f"{paths.output}/snapshots", epoch)
 
-    run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(publish), paths.checkpoint)
+    process_available(latest.writeStream.outputMode("update").foreachBatch(publish), paths.checkpoint)
     return current_price_state(spark, paths.output, base)
 
 
@@ -182,7 +182,7 @@ def stream_upsert_listings(
         if newest is not None:
             versions.write_attempt(loads.replay(table, pending), paths.output, newest)
 
-    run_until_caught_up(raw.writeStream.foreachBatch(apply), paths.checkpoint)
+    process_available(raw.writeStream.foreachBatch(apply), paths.checkpoint)
     return latest_or(spark, paths.output, start)
 
 
@@ -223,7 +223,7 @@ def stream_deal_alerts(
         kept = current.join(updates.select("batch_id", "link"), ["batch_id", "link"], "left_anti")
         versions.write_attempt(kept.unionByName(alerts), paths.output, epoch)
 
-    run_until_caught_up(survivors.writeStream.outputMode("update").foreachBatch(publish), paths.checkpoint)
+    process_available(survivors.writeStream.outputMode("update").foreachBatch(publish), paths.checkpoint)
     return latest_or(spark, paths.output, spark.createDataFrame([], ALERT_DDL))
 
 
