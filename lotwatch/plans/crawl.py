@@ -6,7 +6,8 @@ Listing pages:
   new and re-priced ads against the state, with and without the early stop;
 * scan_summary: a crawl report per run;
 * listing_lifespan, unseen_listings, approx_unique_ads_per_day: how ads come and go;
-* stale_state_links: state entries no recent run has shown.
+* stale_state_links: state entries no recent run has shown;
+* time_on_market_by_model: how long ads of each model stay on listing pages.
 
 Ad pages:
 * extract_details: the fourteen raw fields of every fetched ad page;
@@ -25,6 +26,7 @@ from lotwatch.functions.layout import DEFAULT_LAYOUT, SiteLayout
 from lotwatch.functions.parsing import utc_date
 from lotwatch.operators import changes
 from lotwatch.operators.joins import broadcast_if_small
+from lotwatch.operators.medians import group_median
 from lotwatch.operators.pages import PageScan, is_ok_status
 from lotwatch.operators.partitions import spread_for_cpu
 from lotwatch.sources.tables import read_table
@@ -113,6 +115,22 @@ def listing_lifespan(scan: PageScan) -> DataFrame:
     )
 
 
+def time_on_market_by_model(scan: PageScan, listings: DataFrame, min_links: int = 1) -> DataFrame:
+    """Per brand and model of the listings table: how long its ads stayed on listing pages.
+
+    An ad's days on market run from its first to its last sighting on any stored page,
+    in days with two decimals. Per (brand, model): ``links`` seen, ``median_days`` (the
+    lower median) and ``max_days``; ads missing from listings are not attributed.
+    """
+    seen = listing_lifespan(scan)
+    micros_per_day = 86_400_000_000
+    days = F.round((F.unix_micros("last_seen") - F.unix_micros("first_seen")) / micros_per_day, 2)
+    owned = seen.join(listings.select("link", "brand", "model"), "link").select("brand", "model", days.alias("days"))
+    medians = group_median(owned, ["brand", "model"], "days", min_count=min_links, count_name="links", median_name="median_days")
+    longest = owned.groupBy("brand", "model").agg(F.max("days").alias("max_days"))
+    return medians.join(longest, ["brand", "model"]).select("brand", "model", "links", "median_days", "max_days")
+
+
 def unseen_listings(scan: PageScan, listings: DataFrame) -> DataFrame:
     """Listings whose link no stored listing page shows, candidates for sold or expired ads."""
     shown = scan.all_cards.where(F.col("link").isNotNull()).select("link").distinct()
@@ -244,6 +262,10 @@ def run_listing_lifespan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_lifespan(_scan(spark, tables_dir))
 
 
+def run_time_on_market_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return time_on_market_by_model(_scan(spark, tables_dir), read_table(spark, tables_dir, "listings"))
+
+
 def run_unseen_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unseen_listings(_scan(spark, tables_dir), read_table(spark, tables_dir, "listings"))
 

@@ -231,3 +231,32 @@ def test_stale_state_links_equal_a_loop(spark, scale):
     d = data_dir(scale)
     got = crawl.stale_state_links(PageScan(read_table(spark, d, "index_pages")), read_table(spark, d, "price_state"))
     assert {r.link: (r.price_text, r.last_seen_scan) for r in got.collect()} == want
+
+
+def test_time_on_market_equals_a_loop(spark):
+    import math
+    from collections import defaultdict
+
+    scale = "sf0.01"
+    seen = {}
+    for r in _table(scale, "index_pages"):
+        if r["html"] is None:
+            continue
+        for href, _ in page_cards(r["html"], L.card, L.card_price):
+            if href:
+                link = L.origin + href
+                lo, hi = seen.get(link, (r["fetched_at"], r["fetched_at"]))
+                seen[link] = (min(lo, r["fetched_at"]), max(hi, r["fetched_at"]))
+    owner = {r["link"]: (r["brand"], r["model"]) for r in _table(scale, "listings")}
+    per_model = defaultdict(list)
+    for link, (lo, hi) in seen.items():
+        if link in owner:
+            micros = (hi - lo).days * 86_400_000_000 + (hi - lo).seconds * 1_000_000 + (hi - lo).microseconds
+            per_model[owner[link]].append(round(micros / 86_400_000_000, 2))
+    want = {k: (len(v), sorted(v)[math.ceil(len(v) / 2) - 1], max(v)) for k, v in per_model.items()}
+    d = data_dir(scale)
+    got = crawl.time_on_market_by_model(PageScan(read_table(spark, d, "index_pages")), read_table(spark, d, "listings"))
+    rows = {(r.brand, r.model): (r.links, r.median_days, r.max_days) for r in got.collect()}
+    assert rows.keys() == want.keys()
+    for k, (n, med, top) in want.items():
+        assert rows[k][0] == n and abs(rows[k][1] - med) < 1e-9 and abs(rows[k][2] - top) < 1e-9
