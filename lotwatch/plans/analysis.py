@@ -8,14 +8,15 @@
 * model_name_variants: names that split one model into several groups;
 * listings_quality_check: the listing rules checked on the stored table;
 * approx_price_quantiles, approx_top_models: sketch-based summaries;
-* regional_price_index, depreciation_by_brand: regional and brand-level price views.
+* regional_price_index, depreciation_by_brand: regional and brand-level price views;
+* segment_supply_by_location: how the budget bands split each location's listings.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions import rules, scoring
@@ -215,6 +216,27 @@ def depreciation_by_brand(listings: DataFrame) -> DataFrame:
     )
 
 
+def segment_supply_by_location(listings: DataFrame) -> DataFrame:
+    """Listings per budget band in each location and their share of the location, in percent.
+
+    Counted in one aggregation per (location, band); the location totals come from a
+    window over those few rows per location, not from a second pass over listings.
+    """
+    counts = listings.groupBy("location", scoring.budget_segment("price").alias("budget_segment")).agg(
+        F.count(F.lit(1)).alias("listings")
+    )
+    total = F.sum("listings").over(Window.partitionBy("location"))
+    # Exact decimal division, so a share of exactly x.x5 rounds up rather than by its
+    # nearest double.
+    exact = F.col("listings").cast("decimal(38,0)") * 100 / total.cast("decimal(38,0)")
+    share = F.round(exact, 1).cast("double")
+    return counts.select("location", "budget_segment", "listings", share.alias("share_pct"))
+
+
+def run_segment_supply_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segment_supply_by_location(read_table(spark, tables_dir, "listings"))
+
+
 def run_regional_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regional_price_index(read_table(spark, tables_dir, "listings"))
 

@@ -25,6 +25,7 @@ REPORTS = [
     ("listings_quality_check", analysis.listings_quality_check),
     ("regional_price_index", analysis.regional_price_index),
     ("depreciation_by_brand", analysis.depreciation_by_brand),
+    ("segment_supply_by_location", analysis.segment_supply_by_location),
 ]
 
 
