@@ -251,6 +251,7 @@ def run_detect_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_changed_links_full_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scan, every distinct new or re-priced link on the usable pages, without the early stop."""
     return detect_changes(_scan(spark, tables_dir), read_table(spark, tables_dir, "price_state"), run=None)
 
 
