@@ -1,7 +1,7 @@
 """Scalar business rules of the marts: deal labels, depreciation, budget bands and scores.
 
-All are built-in Spark expressions. ``round`` rounds halves away from zero on the
-decimal form of the double, which is the rounding the marts publish.
+All are built-in Spark expressions. Rounded values are worked out in whole numbers, so
+that exact halves always go away from zero.
 """
 
 from __future__ import annotations
@@ -21,10 +21,20 @@ BUDGET_BOUNDS = (300_000_000, 500_000_000, 700_000_000)
 BUDGET_LABELS = ("1. Dưới 300 Tr", "2. Từ 300 - 500 Tr", "3. Từ 500 - 700 Tr", "4. Trên 700 Tr")
 
 
+def round_ratio(numerator: Column, denominator: Column, places: int) -> Column:
+    """``numerator / denominator`` of whole numbers rounded to ``places``, halves away from zero.
+
+    NULL when the denominator is not positive.
+    """
+    doubled = F.abs(numerator).cast("decimal(38,0)") * (2 * 10**places) + denominator
+    steps = (doubled - doubled % (denominator * 2)) / (denominator * 2)
+    return F.when(denominator > 0, F.signum(numerator) * steps.cast("double") / 10**places)
+
+
 def pct_from_median(price: Column | str, median: Column | str) -> Column:
     """``(price - median) / median * 100`` rounded to one decimal; NULL when the median is 0."""
     p, m = _col(price), _col(median)
-    return F.round(F.try_divide(p - m, m) * 100, 1)
+    return round_ratio((p - m) * 100, m, 1)
 
 
 def deal_label(
@@ -57,7 +67,7 @@ def annual_depreciation(
     are positive. Negative when the older year was cheaper.
     """
     p, o, g = _col(price), _col(older_price), _col(year_gap)
-    rate = F.round((p - o) / p / g * 100, 2)
+    rate = round_ratio((p - o) * 100, p * g, 2)
     return F.when((g > 0) & (p > 0), rate).otherwise(F.lit(0.0))
 
 
@@ -93,19 +103,18 @@ def score_year(age: Column | str) -> Column:
     return F.when(a >= 10, F.lit(0)).otherwise(F.lit(40) - a * 4).cast("int")
 
 
-def score_usage(kpy: Column | str, free_km: int = 5_000, span_km: int = 15_000) -> Column:
-    """Usage score: 40 up to 5,000 km a year, then falling linearly; one decimal."""
-    k = _col(kpy)
-    return F.when(k <= free_km, F.lit(40.0)).otherwise(
-        F.round(F.lit(40.0) - (k - free_km) / span_km * 40, 1)
-    )
+def score_usage(km: Column | str, age: Column | str, free_km: int = 5_000, span_km: int = 15_000) -> Column:
+    """Usage score: 40 up to 5,000 km per year of age, then falling linearly; one decimal."""
+    k, a = _col(km), _col(age)
+    falling = round_ratio((a * (span_km + free_km) - k) * 40, a * span_km, 1)
+    return F.when((a <= 0) | (k <= a * free_km), F.lit(40.0)).otherwise(falling)
 
 
 def score_value(price: Column | str, lo: Column | str, hi: Column | str) -> Column:
     """Value score within a band: 20 at its lowest price, 0 at its highest; 10 if all are equal."""
     p, low, high = _col(price), _col(lo), _col(hi)
     return F.when(high == low, F.lit(10.0)).otherwise(
-        F.round(F.lit(20.0) - (p - low) / (high - low) * 20, 1)
+        round_ratio((high - p) * 20, high - low, 1)
     )
 
 

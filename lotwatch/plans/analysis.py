@@ -198,7 +198,7 @@ def regional_price_index(listings: DataFrame, min_count: int = 5) -> DataFrame:
     regional = group_median(listings, ["location", "year"], min_count=min_count, count_name="listings")
     national = group_median(listings, ["year"], count_name="_n", median_name="national_median_price").drop("_n")
     joined = regional.join(F.broadcast(national), "year")
-    index = F.round(F.col("median_price") / F.col("national_median_price") * 100, 1)
+    index = scoring.round_ratio(F.col("median_price") * 100, F.col("national_median_price"), 1)
     return joined.select("location", "year", "listings", "median_price", "national_median_price", index.alias("price_index"))
 
 

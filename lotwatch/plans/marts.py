@@ -163,7 +163,7 @@ def scored_listings(listings: DataFrame, current_year: int = 2026) -> DataFrame:
     scored = used.join(F.broadcast(bounds), "budget_segment").select(
         "*",
         scoring.score_year("age").alias("score_year"),
-        scoring.score_usage("km_per_year").alias("score_usage"),
+        scoring.score_usage("km_driven", "age").alias("score_usage"),
         scoring.score_value("price", "_lo", "_hi").alias("score_value"),
     )
     return scored.withColumn("total_score", scoring.total_score("score_year", "score_usage", "score_value"))

@@ -7,7 +7,7 @@ WITH base AS (
     HAVING count(*) >= 5
 ), priced AS (
     SELECT l.*, b.median_price,
-           CAST(round(CAST(CAST((l.price - b.median_price) / b.median_price * 100 AS VARCHAR) AS DECIMAL(38, 12)), 1) AS DOUBLE)
+           sign(l.price - b.median_price) * ((abs(l.price - b.median_price) * 2000 + b.median_price) // (b.median_price * 2)) / 10
                AS diff_percentage,
            CASE WHEN 100 * l.price <= 85 * b.median_price THEN 'Great Deal (>15% cheaper)'
                 WHEN 100 * l.price <= 95 * b.median_price THEN 'Good Price (5-15% cheaper)'

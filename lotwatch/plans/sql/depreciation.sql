@@ -16,8 +16,9 @@ WITH yearly AS (
 SELECT brand, model, transmission, fuel_type, year, median_price, older_year, older_price,
        CAST(year - older_year AS INTEGER) AS year_gap,
        CASE WHEN year - older_year > 0 AND median_price > 0
-            THEN CAST(round(CAST(CAST((median_price - older_price) / median_price / (year - older_year) * 100 AS VARCHAR)
-                                 AS DECIMAL(38, 12)), 2) AS DOUBLE)
+            THEN sign(median_price - older_price)
+                 * ((abs(median_price - older_price) * 20000 + median_price * (year - older_year))
+                    // (median_price * (year - older_year) * 2)) / 100
             ELSE 0.0 END AS depreciation_per_year_pct
 FROM paired
 WHERE older_year IS NOT NULL

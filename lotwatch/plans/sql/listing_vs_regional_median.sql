@@ -4,6 +4,5 @@ WITH stats AS (
     FROM listings GROUP BY location, brand, model HAVING count(*) >= 5
 )
 SELECT l.link, l.location, l.price, s.regional_median_price,
-       CAST(round(CAST(CAST((l.price - s.regional_median_price) / s.regional_median_price * 100 AS VARCHAR)
-                       AS DECIMAL(38, 12)), 1) AS DOUBLE) AS diff_percentage
+       sign(l.price - s.regional_median_price) * ((abs(l.price - s.regional_median_price) * 2000 + s.regional_median_price) // (s.regional_median_price * 2)) / 10 AS diff_percentage
 FROM listings l JOIN stats s USING (location, brand, model)

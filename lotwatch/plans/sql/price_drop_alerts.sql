@@ -23,6 +23,6 @@ WITH typed AS (
     ) WHERE old_price IS NOT NULL AND old_price <> new_price
 )
 SELECT link, fetched_at, old_price, new_price,
-       CAST(round(CAST(CAST((old_price - new_price) / old_price * 100 AS VARCHAR) AS DECIMAL(38, 12)), 1) AS DOUBLE) AS drop_pct
+       sign(old_price - new_price) * ((abs(old_price - new_price) * 2000 + old_price) // (old_price * 2)) / 10 AS drop_pct
 FROM changes
 WHERE 100 * new_price <= 90 * old_price

@@ -8,6 +8,6 @@ WITH regional AS (
     FROM listings GROUP BY year
 )
 SELECT r.location, r.year, r.listings, r.median_price, n.national_median_price,
-       CAST(round(CAST(CAST(r.median_price / n.national_median_price * 100 AS VARCHAR) AS DECIMAL(38, 12)), 1) AS DOUBLE)
+       (r.median_price * 2000 + n.national_median_price) // (n.national_median_price * 2) / 10
            AS price_index
 FROM regional r JOIN national n USING (year)

@@ -17,10 +17,10 @@ WITH used AS (
     SELECT link, budget_segment, age, km_per_year,
            CAST(CASE WHEN age >= 10 THEN 0 ELSE 40 - 4 * age END AS INTEGER) AS score_year,
            CASE WHEN km_per_year <= 5000 THEN 40.0
-                ELSE CAST(round(CAST(CAST(40 - (km_per_year - 5000) / 15000 * 40 AS VARCHAR) AS DECIMAL(38, 12)), 1) AS DOUBLE)
+                ELSE sign(age * 20000 - km_driven) * ((abs(age * 20000 - km_driven) * 800 + age * 15000) // (age * 30000)) / 10
            END AS score_usage,
            CASE WHEN hi = lo THEN 10.0
-                ELSE CAST(round(CAST(CAST(20 - (price - lo) / (hi - lo) * 20 AS VARCHAR) AS DECIMAL(38, 12)), 1) AS DOUBLE)
+                ELSE ((hi - price) * 400 + (hi - lo)) // ((hi - lo) * 2) / 10
            END AS score_value
     FROM kept
 )
