@@ -170,17 +170,13 @@ def stream_upsert_listings(
     """Apply arriving raw batches to listings, in batch order, each exactly once.
 
     A micro-batch may hold several whole batches; they are applied together as they
-    would be one by one. The table version is named after the newest applied batch, so
-    a restarted stream skips batches already in the table.
+    would be one by one. The table records the batches it includes, so a restarted stream
+    skips those, and a batch that arrives late is applied.
     """
     raw = read_stream(spark, landing, "raw_ads", max_files)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        table, last = loads.current_table(spark, paths.output, start)
-        pending = batch if last is None else batch.where(F.col("batch_id") > last)
-        newest = pending.agg(F.max("batch_id")).first()[0]
-        if newest is not None:
-            versions.write_attempt(loads.replay(table, pending), paths.output, newest)
+        loads.replay_batches(spark, batch, paths.output, start)
 
     process_available(raw.writeStream.foreachBatch(apply), paths.checkpoint)
     return latest_or(spark, paths.output, start)
