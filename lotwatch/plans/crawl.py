@@ -77,11 +77,10 @@ def detect_changes(scan: PageScan, state: DataFrame, run: int | None = 40, max_p
 def scan_summary(scan: PageScan, state: DataFrame, max_pages: int = 999) -> DataFrame:
     """Per scan: pages stored, failed and usable; cards on usable pages by change.
 
-    A page number counts as failed when any stored row of it lacks HTML or carries a
-    non-2xx status.
+    A page number counts as failed when any stored row of it lacks HTML or a 2xx status.
     """
     status = F.col("status_code")
-    failed = ~F.col("has_html") | (status.isNotNull() & ~status.between(200, 299))
+    failed = ~F.col("has_html") | ~F.coalesce(status.between(200, 299), F.lit(False))
     pages = scan.versions.groupBy("scan_id").agg(
         F.count_distinct("page_no").cast("int").alias("pages_stored"),
         F.count_distinct(F.when(failed, F.col("page_no"))).cast("int").alias("failed_pages"),
@@ -137,7 +136,7 @@ def unseen_listings(scan: PageScan, listings: DataFrame) -> DataFrame:
     return listings.join(broadcast_if_small(shown), "link", "left_anti").select("link", "brand", "model", "location", "price")
 
 
-def approx_unique_ads_per_day(scan: PageScan, rsd: float = 0.01) -> DataFrame:
+def approx_unique_ads_per_day(scan: PageScan, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct links shown per UTC day, from a mergeable HyperLogLog sketch."""
     shown = scan.all_cards.where(F.col("link").isNotNull())
     return shown.groupBy(utc_date("fetched_at").alias("day")).agg(F.approx_count_distinct("link", rsd).alias("unique_links"))
@@ -163,15 +162,19 @@ def stale_state_links(scan: PageScan, state: DataFrame, recent_runs: int = 7) ->
 # ---- ad pages -------------------------------------------------------------------------
 
 
-def extract_details(detail_pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT, distinct: bool = True) -> DataFrame:
+def extract_details(
+    detail_pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT, distinct: bool = True, spread: bool = True
+) -> DataFrame:
     """The fourteen raw fields of every stored ad page with HTML, identical repeats once.
 
     The status is not checked, so an error page gives a row of NULL fields. Pages are
     parsed where they are read; only the extracted rows are deduplicated, so no page
-    HTML is shuffled.
+    HTML is shuffled. ``spread`` deals the rows of a table with few splits to all cores;
+    turn it off for pages that are the result of a join.
     """
     fields = extract_fields("html", layout.detail_fields).alias("f")
-    rows = spread_for_cpu(detail_pages.where(F.col("html").isNotNull())).select(*DETAIL_KEY, fields)
+    pages = detail_pages.where(F.col("html").isNotNull())
+    rows = (spread_for_cpu(pages) if spread else pages).select(*DETAIL_KEY, fields)
     out = rows.select(*DETAIL_KEY, *[F.col(f"f.{n}").alias(n) for n in layout.detail_fields])
     return out.distinct() if distinct else out
 

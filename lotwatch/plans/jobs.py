@@ -5,6 +5,7 @@
 * ``load_batch`` (silver, in ``loads``): clean the batch and upsert it into listings;
 * ``publish_marts`` (gold): recompute the four marts from the whole listings table and
   replace their published tables;
+* ``catch_up``: the chain for every run that was missed, in order;
 * ``daily_run``: the chain for one run. Every step writes to a path named after the
   batch and skips work whose output is already complete, so after a stop the chain is
   simply started again.
@@ -12,7 +13,9 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,8 +23,11 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.layout import DEFAULT_LAYOUT, SiteLayout
 from lotwatch.operators import changes
+from lotwatch.operators.joins import broadcast_if_small
 from lotwatch.operators.pages import PageScan
+from lotwatch.operators.partitions import spread_for_cpu
 from lotwatch.plans import crawl, loads, marts
+from lotwatch.plans.analysis import ListingRulesBroken, check_listings
 from lotwatch.sources import csv_io, versions
 from lotwatch.sources.jdbc import TableWriter, export_tables, parquet_writer
 from lotwatch.sources.tables import read_table
@@ -71,9 +77,9 @@ def refresh_batch(
     Columns: fetched_at and the fourteen raw fields (``link`` first among them).
     """
     scan = PageScan(index_pages.where(F.col("scan_id") == scan_id), layout)
-    links = crawl.detect_changes(scan, state, run).select("link")
-    pages = detail_pages.where(F.col("scan_id") == scan_id).join(links, "link", "left_semi")
-    details = crawl.extract_details(pages, layout)
+    links = broadcast_if_small(crawl.detect_changes(scan, state, run).select("link"))
+    pages = spread_for_cpu(detail_pages.where(F.col("scan_id") == scan_id)).join(links, "link", "left_semi")
+    details = crawl.extract_details(pages, layout, spread=False)
     return details.select("fetched_at", "link", *[c for c in layout.detail_fields])
 
 
@@ -115,11 +121,6 @@ def ingest_batch(
     return written
 
 
-def compute_marts(listings: DataFrame) -> dict[str, DataFrame]:
-    """The four marts of the whole listings table, by published table name."""
-    return {name: build(listings) for name, build in MART_TABLES.items()}
-
-
 def publish_marts(spark: SparkSession, listings: DataFrame, writer: TableWriter) -> DataFrame:
     """Replace every mart's table with ``writer``; one summary row (mart, row_count) per mart.
 
@@ -128,13 +129,13 @@ def publish_marts(spark: SparkSession, listings: DataFrame, writer: TableWriter)
     attempted; if any fails, ``ExportFailed`` names all the failed ones.
     """
     cached = listings.persist(StorageLevel.MEMORY_AND_DISK)
-    observed = {}
     try:
-        tables = {}
-        for name, df in compute_marts(cached).items():
-            observed[name] = Observation(name)
-            tables[name] = df.observe(observed[name], F.count(F.lit(1)).alias("rows"))
-        export_tables(tables, writer)
+        observed = {name: Observation(name) for name in MART_TABLES}
+
+        def counted(name: str) -> DataFrame:
+            return MART_TABLES[name](cached).observe(observed[name], F.count(F.lit(1)).alias("rows"))
+
+        export_tables({name: partial(counted, name) for name in MART_TABLES}, writer)
     finally:
         cached.unpersist()
     counts = [(name, int(obs.get["rows"])) for name, obs in observed.items()]
@@ -169,6 +170,43 @@ def daily_run(
     return publish_marts(spark, table, writer or parquet_writer(paths.marts_root))
 
 
+def catch_up(
+    spark: SparkSession,
+    index_pages: DataFrame,
+    detail_pages: DataFrame,
+    paths: DailyPaths,
+    start_state: DataFrame,
+    start_listings: DataFrame,
+    writer: TableWriter | None = None,
+) -> DataFrame:
+    """Ingest and load every stored crawl run that is not finished yet, oldest first, then refresh the marts.
+
+    Each run is compared with the state that the one before it left. A finished run is recorded
+    under ``<root>/finished``, so a restart goes on with the next one. Returns the listings. The
+    marts are only replaced when the listings keep every rule; broken rules are logged.
+    """
+    finished = {v.last_batch for v in versions.list_versions(spark, f"{paths.root}/finished")}
+    scans = [row.scan_id for row in index_pages.select("scan_id").where("scan_id is not null").distinct().collect()]
+    pending = sorted(set(scans) - finished)
+    for scan_id in pending:
+        latest_state = versions.latest_version(spark, paths.state_root)
+        state = csv_io.read_price_state(spark, latest_state.path) if latest_state else start_state
+        ingest_batch(spark, index_pages, detail_pages, state, scan_id, scan_id, paths)
+        batch = versions.complete_version(spark, paths.raw_root, scan_id)
+        if batch is not None:
+            loads.load_batch(spark, batch.path, paths.listings_root, scan_id, start=start_listings)
+        versions.write_attempt(spark.range(1), f"{paths.root}/finished", scan_id)
+    table, _ = loads.current_table(spark, paths.listings_root, start_listings)
+    if pending:
+        try:
+            check_listings(table)
+        except ListingRulesBroken as broken:
+            logging.getLogger(__name__).warning("marts not replaced, the listings break rules: %s", broken)
+        else:
+            publish_marts(spark, table, writer or parquet_writer(paths.marts_root))
+    return table
+
+
 def newest_scan(index_pages: DataFrame) -> int:
     """The most recent crawl run among the stored pages."""
     return index_pages.agg(F.max("scan_id")).first()[0]
@@ -206,3 +244,15 @@ def run_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "price_state"),
         read_table(spark, tables_dir, "listings"),
     )
+
+
+def run_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored crawl run, from the stored state and listings; returns the final listings."""
+    return catch_up(
+        spark,
+        read_table(spark, tables_dir, "index_pages"),
+        read_table(spark, tables_dir, "detail_pages"),
+        DailyPaths(versions.scratch_folder(spark, "catch-up")),
+        read_table(spark, tables_dir, "price_state"),
+        read_table(spark, tables_dir, "listings"),
+    )

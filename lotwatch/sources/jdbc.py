@@ -50,13 +50,16 @@ def parquet_writer(root: str) -> TableWriter:
     return write
 
 
-def export_tables(tables: Mapping[str, DataFrame], writer: TableWriter) -> list[str]:
-    """Write every table with ``writer``; raise ``ExportFailed`` listing all failures."""
+def export_tables(tables: Mapping[str, DataFrame | Callable[[], DataFrame]], writer: TableWriter) -> list[str]:
+    """Write every table with ``writer``; raise ``ExportFailed`` listing all failures.
+
+    A table can be given as a function that builds it; failing to build it is a failure too.
+    """
     failures: dict[str, Exception] = {}
     written = []
     for name, df in tables.items():
         try:
-            writer(name, df)
+            writer(name, df() if callable(df) else df)
             written.append(name)
         except Exception as err:  # every table is attempted; failures are reported together
             failures[name] = err

@@ -91,3 +91,41 @@ def test_ingest_ignores_an_abandoned_half_written_batch(spark, tables, scratch):
     batch = jobs.ingest_batch(spark, tables["index_pages"], tables["detail_pages"], tables["price_state"], scan_id, 9, paths)
     assert batch is not None and batch.where(F.col("link") == "a complete batch").count() == 0
     assert versions.complete_version(spark, paths.raw_root, 9).path.endswith("abandoned") is False
+
+
+def test_a_late_batch_is_loaded_once(spark, tables, scratch):
+    raw = tables["raw_ads"]
+    old, new = sorted(r[0] for r in raw.select("batch_id").distinct().collect())[-2:]
+    for batch in (old, new):
+        csv_io.write_raw_batch(raw.where(F.col("batch_id") == batch), f"{scratch}/{batch}")
+    load = lambda batch: loads.load_batch(spark, f"{scratch}/{batch}", f"{scratch}/t", batch, start=tables["listings"])
+    assert [load(batch).status for batch in (new, old, old, new)] == ["loaded", "loaded", "already loaded", "already loaded"]
+    assert {r.batch_id for r in loads.applied_batches(spark, f"{scratch}/t").collect()} == {old, new}
+    replayed = loads.replay_batches(spark, raw.where(F.col("batch_id") >= old), f"{scratch}/t", tables["listings"])
+    assert sorted(replayed.collect()) == sorted(loads.current_table(spark, f"{scratch}/t", None)[0].collect())
+    assert len(versions.list_versions(spark, f"{scratch}/t")) == 2
+
+
+def test_every_mart_is_tried_when_one_cannot_be_built(spark, tables, monkeypatch):
+    def broken(listings):
+        raise ValueError("no such column")
+
+    monkeypatch.setitem(jobs.MART_TABLES, "gold_deals", broken)
+    written = []
+    with pytest.raises(ExportFailed) as err:
+        jobs.publish_marts(spark, tables["listings"], lambda name, df: written.append((name, df.count())))
+    assert set(err.value.failures) == {"gold_deals"} and len(written) == 3
+
+
+def test_catch_up_ingests_missed_runs_in_order(spark, tables, scratch):
+    first = jobs.newest_scan(tables["index_pages"])
+    newest = [tables[name].where(F.col("scan_id") == first) for name in ("index_pages", "detail_pages")]
+    both = [pages.unionByName(pages.withColumn("scan_id", F.col("scan_id") + 1)) for pages in newest]
+    paths = jobs.DailyPaths(scratch)
+    run = lambda: jobs.catch_up(spark, *both, paths, tables["price_state"], tables["listings"])
+    listings = run()
+    assert [v.last_batch for v in versions.list_versions(spark, f"{scratch}/finished")] == [first, first + 1]
+    assert listings.count() >= tables["listings"].count()
+    before = [v.path for v in versions.list_versions(spark, paths.listings_root)]
+    assert sorted(run().collect()) == sorted(listings.collect())
+    assert [v.path for v in versions.list_versions(spark, paths.listings_root)] == before
