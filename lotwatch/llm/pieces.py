@@ -30,7 +30,17 @@ from lotwatch.sources.tables import read_table
 CHUNK = 1 << 16
 MODEL = "piece_bpe_32k.model"
 
-_CACHED_PARTS = 300_000
+# Parts up to this many bytes are solved many at a time.
+_TOGETHER = 24
+
+_CODES = np.random.RandomState(7).randint(1, 2**62, 256).astype(np.uint64)
+_POWERS = np.cumprod(np.full(_TOGETHER + 1, 0x9E3779B97F4A7C15, np.uint64))
+
+
+def _key(piece: bytes) -> int:
+    """The hash by which a piece is found at any place of a part."""
+    codes = _CODES[np.frombuffer(piece, np.uint8)]
+    return int((codes * _POWERS[: len(piece)] * _POWERS[_TOGETHER]).sum(dtype=np.uint64))
 
 
 @dataclass
@@ -45,7 +55,7 @@ class Vocabulary:
     byte_score: float
     longest: int = 0
     joined: np.ndarray = field(default_factory=lambda: np.zeros((256, 256), bool))
-    cache: dict[bytes, bytes] = field(default_factory=dict)
+    seen: np.ndarray = field(default_factory=lambda: np.zeros(1 << 20, bool))
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.pieces))
@@ -53,6 +63,13 @@ class Vocabulary:
         for piece in self.pieces:
             for a, b in zip(piece, piece[1:]):
                 self.joined[a, b] = True
+        short = [piece for piece in self.pieces if len(piece) <= _TOGETHER]
+        keys = np.array([_key(piece) for piece in short], np.uint64)
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.key_ids = np.array([self.pieces[piece][0] for piece in short], np.int32)[order]
+        self.key_scores = np.array([self.pieces[piece][1] for piece in short])[order]
+        self.seen[(self.keys >> np.uint64(44)).astype(np.int64)] = True
 
     def best(self, part: bytes) -> list[int]:
         """The ids of the best pieces that make up ``part``; of equally good ways, the one whose last pieces are longest."""
@@ -79,23 +96,57 @@ class Vocabulary:
         edges = np.flatnonzero(cuts) if len(data) else np.zeros(1, int)
         starts, ends = edges[:-1], edges[1:]
         _, first, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.cache) > _CACHED_PARTS:
-            self.cache.clear()
-        solved, raw = [], data.tobytes()
-        for low, high in zip(starts[first].tolist(), ends[first].tolist()):
-            part = raw[low:high]
-            ids = self.cache.get(part)
-            if ids is None:
-                ids = np.array(self.best(part), np.int32).tobytes()
-                if high - low < 64:
-                    self.cache[part] = ids
-            solved.append(ids)
-        sizes = np.array([len(ids) // 4 for ids in solved], np.int64)
-        flat = np.frombuffer(b"".join(solved), np.int32)
-        ids = _gather(flat, (np.cumsum(sizes) - sizes)[which], sizes[which])
+        flat, begins, sizes = self._solve(data, starts[first], ends[first])
+        ids = _gather(flat, begins[which], sizes[which])
         upto = np.concatenate([[0], np.cumsum(sizes[which])])
         return ids, upto[np.searchsorted(edges, bounds)]
 
+    def _solve(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best pieces of distinct parts: all ids, and where those of each part begin and how many they are."""
+        lengths = ends - starts
+        begins, sizes, found, done = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64), [], 0
+        for length in np.unique(lengths):
+            mine = np.flatnonzero(lengths == length)
+            if length <= _TOGETHER:
+                ids, counts = self._best_together(data[starts[mine][:, None] + np.arange(length)])
+            else:
+                each = [self.best(data[low : low + length].tobytes()) for low in starts[mine].tolist()]
+                ids, counts = np.array([k for row in each for k in row], np.int32), np.array([len(row) for row in each])
+            sizes[mine] = counts
+            begins[mine] = done + np.cumsum(counts) - counts
+            done += len(ids)
+            found.append(ids)
+        return np.concatenate(found) if found else np.empty(0, np.int32), begins, sizes
+
+    def _best_together(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What ``best`` gives for many parts of one length (the rows), found for all of them at once."""
+        count, length = parts.shape
+        sums = np.zeros((length + 1, count), np.uint64)
+        np.cumsum(_CODES[parts.T] * _POWERS[:length, None], axis=0, out=sums[1:])
+        score = np.full((length + 1, count), -np.inf)
+        score[0] = 0.0
+        came, piece = np.zeros((length + 1, count), np.int32), np.zeros((length + 1, count), np.int32)
+        bytes_as_ids = np.array(self.byte_ids, np.int32)
+        for end in range(1, length + 1):
+            score[end], came[end], piece[end] = score[end - 1] + self.byte_score, end - 1, bytes_as_ids[parts[:, end - 1]]
+            for start in range(max(0, end - self.longest), end):
+                key = (sums[end] - sums[start]) * _POWERS[_TOGETHER - start]
+                maybe = np.flatnonzero(self.seen[(key >> np.uint64(44)).astype(np.int64)])
+                at = np.minimum(np.searchsorted(self.keys, key[maybe]), len(self.keys) - 1)
+                hit = self.keys[at] == key[maybe]
+                maybe, at = maybe[hit], at[hit]
+                total = score[start, maybe] + self.key_scores[at]
+                better = total > score[end, maybe]
+                maybe, at = maybe[better], at[better]
+                score[end, maybe], came[end, maybe], piece[end, maybe] = total[better], start, self.key_ids[at]
+        ids, used = np.zeros((count, length), np.int32), np.zeros((count, length), bool)
+        row, end = np.arange(count), np.full(count, length)
+        while len(row):
+            ids[row, end - 1], used[row, end - 1] = piece[end, row], True
+            end = came[end, row]
+            row, end = row[end > 0], end[end > 0]
+        return ids[used], used.sum(axis=1)
+
     def transfer(self, chunk: bytes, ahead: bytes) -> np.ndarray:
         """Best scores over a chunk, from each reach into it of the piece before to each reach into what follows.
 
@@ -208,7 +259,7 @@ def _encode_column(texts: pa.Array, vocabulary: Vocabulary, before: bytes = b" "
     """Ids of each text, with ``before`` put in front of texts that are not empty."""
     valid = np.array([text.is_valid for text in texts], bool) if texts.null_count else np.ones(len(texts), bool)
     parts, sizes = [], [0]
-    for _, part in slices(texts.cast(pa.binary())):
+    for _, part in slices(texts.cast(pa.binary()), 1 << 23):
         filled = np.diff(part.bounds) > 0
         data = np.insert(part.data, part.bounds[:-1][filled], before[0]) if before else part.data
         bounds = part.bounds + np.concatenate([[0], np.cumsum(filled)]) * len(before)
