@@ -56,7 +56,7 @@ class TextSlice:
     """
 
     def __init__(self, texts: pa.Array):
-        texts = texts.cast(pa.large_string()).fill_null("")
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         buffer = texts.buffers()[2]
         whole = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.empty(0, np.uint8)

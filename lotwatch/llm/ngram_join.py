@@ -41,7 +41,7 @@ OVERLAP_PARTS = 8
 
 
 def ngram_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """Per document: doc_id, n_shingles and component_id.
+    """Per document: doc_id, n_shingles, component_id and version (xxhash64 of its text).
 
     Texts are lower-cased (A-Z) and cut into words at white space. A document's set holds its
     distinct runs of ``width`` words; a shorter text is one run. Two documents link when
@@ -53,9 +53,9 @@ def ngram_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
     doc_id is passed over when the smallest is chosen. No rows give no rows; other columns of
     ``docs`` are not read.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     sets = texts.mapInArrow(
-        lambda batches: _describe(batches, width), "doc_id long, n int, node long, frequent array<struct<gram:long,docs:int>>"
+        lambda batches: _describe(batches, width), "doc_id long, version long, n int, node long, frequent array<struct<gram:long,docs:int>>"
     ).checkpoint()
     total = sets.agg(F.sum("n")).first()[0] or 0
     links = _links(texts, sets, int(total), width, percent) if total else None
@@ -71,21 +71,23 @@ def ngram_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
             .select("node", F.coalesce("component_id", "first_id").alias("component_id"))
         )
     return (
-        sets.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("node")).alias("node"))
+        sets.select("doc_id", "version", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("node")).alias("node"))
         .join(classes, "node", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "version")
     )
 
 
 def one_per_group(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """The documents without near copies: of each component, the row with the smallest doc_id.
+    """The documents without near copies: of each component, the one with the smallest doc_id.
 
-    Every column of ``docs`` is kept. Rows that repeat a kept doc_id with the same or a similar
-    text go too; documents without words stay, as do rows without a doc_id that link with nothing.
+    Every column of ``docs`` is kept. Of rows alike in doc_id and text one stays, whatever their other
+    columns. Texts without words stay. Of documents without a doc_id, those stay whose component has no doc_id at all.
     """
     found = ngram_components(docs, width, percent)
-    leaving = found.where("component_id <> doc_id or (doc_id is null and component_id is not null)")
-    return docs.join(leaving.select("doc_id").distinct(), docs["doc_id"].eqNullSafe(leaving["doc_id"]), "left_anti")
+    leaving = found.where("not component_id <=> doc_id").select(F.col("doc_id").alias("i"), F.col("version").alias("v")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("version"))
+    staying = rows.join(leaving, F.col("doc_id").eqNullSafe(F.col("i")) & (F.col("version") == F.col("v")), "left_anti")
+    return staying.dropDuplicates(["doc_id", "version"]).select("row.*")
 
 
 def run_ngram_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,11 +242,12 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id")[at : at + len(sizes)].cast(pa.int64()),
+                    batch.column("version")[at : at + len(sizes)],
                     pa.array(sizes),
                     pa.array(nodes.view(np.int64)),
                     pa.array([frequent or None] + [None] * (len(sizes) - 1), kind),
                 ],
-                ["doc_id", "n", "node", "frequent"],
+                ["doc_id", "version", "n", "node", "frequent"],
             )
 
 

@@ -117,7 +117,7 @@ def _place(batch: pa.RecordBatch, bits: int, tables: int) -> pa.RecordBatch:
         planes = np.random.RandomState(int(size)).standard_normal((int(size), bits * tables))
         signs = (x @ planes > 0).reshape(len(mine), tables, bits)
         number = (signs * (1 << np.arange(bits, dtype=np.uint64))).sum(axis=2, dtype=np.uint64)
-        buckets[mine] = mix(mix(number + np.uint64(size)) + np.arange(tables, dtype=np.uint64))
+        buckets[mine] = mix(mix(number ^ mix(np.array([size], np.uint64))) + np.arange(tables, dtype=np.uint64))
         for k, row in zip(mine, x):
             vectors[k] = row.tobytes()
     offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * tables)
