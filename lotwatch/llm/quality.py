@@ -71,7 +71,8 @@ def judge_quality(
     )
     m = F.col("quality")
     failed = (m.n_words < 20) | (100 * m.n_repeat_words > 30 * m.n_words)
-    return docs.withColumn("quality", measured).withColumn(
+    # Exploding an array of one keeps later filters and selections from working the figures out again.
+    return docs.drop("quality").select("*", F.explode(F.array(measured)).alias("quality")).withColumn(
         "quality", m.withField("base_failed", failed).withField("kept", ~failed & (m.score >= least_score))
     )
 
