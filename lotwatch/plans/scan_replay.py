@@ -72,7 +72,6 @@ def replay_scans(
     run: int | None = 40,
     max_pages: int = 999,
     layout: SiteLayout = DEFAULT_LAYOUT,
-    max_passes: int | None = None,
 ) -> DataFrame:
     """The state after every stored run in scan order, with each link's refresh count.
 
@@ -89,7 +88,7 @@ def replay_scans(
     runs = cards.select("scan_id").distinct().count()
     refresh = spark.createDataFrame([], REFRESH_DDL)
     frontier = None  # runs up to and including the frontier are final
-    for _ in range(max_passes or runs + 1):
+    for _ in range(runs + 1):
         events = refresh.join(fetched, ["scan_id", "link"])
         todo = cards if frontier is None else cards.where(F.col("scan_id") > frontier)
         classified = _classify_against_events(todo, base, events)
