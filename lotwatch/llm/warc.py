@@ -10,6 +10,10 @@ byte range for them and owns what begins inside. The bytes can also turn up with
 so every candidate must prove itself: a member is complete only when it decodes to its end, header and
 checksum included, and until then the following pieces are joined to it. Pieces of a member that
 such chance bytes cut at the very end of a range are brought together afterwards.
+
+Hadoop unpacks files named .gz as one stream, which hides the members and cannot be split. It finds the
+codec of a file by the closest entry in a sorted list of reversed name endings, so an entry just
+behind .gz that no file name has leaves such files without a codec: they are read as they are stored.
 """
 
 from __future__ import annotations
@@ -34,6 +38,12 @@ LEAST_REVISIT_BYTES = 100
 _MAGIC = b"\x1f\x8b\x08"
 _EMPTY_MEMBER = _MAGIC + bytes(5) + b"\x00\xff\x03\x00" + bytes(8)
 _NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
+# Hadoop's client library with relocated packages has the second option under a longer name.
+_AS_STORED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".\x01.gz",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".\x01.gz",
+}
 _RECORD = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
 
 
@@ -68,11 +78,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The page records of the archives in ``path``, with their payload.
 
     Columns: page_id, url, record_type, payload_bytes, payload_digest (SHA-256 in hex, of the full payload also
-    for a revisit), refers_to and payload (null for a revisit). Other records are passed over. Files must not have names that
-    end in .gz, since Spark unpacks those as one stream before they can be split.
+    for a revisit), refers_to and payload (null for a revisit). Other records are passed over. Files are read in byte
+    ranges whether or not their names end in .gz. A file that begins with a record outside a gzip member is an error.
     """
     pieces = (
-        spark.read.option("encoding", "ISO-8859-1")
+        spark.read.options(encoding="ISO-8859-1", **_AS_STORED)
         .option("lineSep", _MAGIC.decode("latin-1"))
         .text(path)
         .select(F.col("value").cast("binary").alias("piece"), "_metadata.file_path", "_metadata.file_block_start")
@@ -205,6 +215,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if at != (row["file_path"], row["file_block_start"]):
                 out += _loose(at, members.held, n)
                 at, members, n = (row["file_path"], row["file_block_start"]), _Members(), 0
+                if at[1] == 0 and row["piece"].startswith(b"WARC/"):
+                    raise ValueError(f"{at[0]} does not consist of gzip members")
             if not row["piece"] and not members.held:
                 continue
             before, data = members.add(row["piece"])

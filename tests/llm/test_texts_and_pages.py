@@ -118,6 +118,27 @@ def test_archives_read_back_in_small_ranges(spark, tmp_path):
         assert r.payload == (None if revisits else payload)
 
 
+def test_archives_named_gz_are_read_in_ranges(spark, tmp_path):
+    rng = random.Random(5)
+    pages = [(k, "u", "".join(chr(rng.randrange(32, 0x2FFF)) for _ in range(2000))) for k in range(60)]
+    members = [warc._member("2024-01-01T00:00:00Z", k, url, html.encode(), "", None) for k, url, html in pages]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = warc.read_records(spark, str(tmp_path / "a.warc.gz")).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.page_id, r.url, r.payload.decode()) for r in found) == pages
+    assert len({r.task for r in found}) > 5
+
+
+def test_archive_without_members_is_an_error(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n\r\n\r\n")
+    with pytest.raises(Exception, match="does not consist of gzip members"):
+        warc.read_records(spark, str(tmp_path / "a.warc")).collect()
+
+
 def test_members_cut_by_chance_bytes_are_joined():
     import zlib
 
