@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import deque
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -28,14 +29,25 @@ INLINE = {
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-BOILERPLATE_NAMES = {
-    "ad", "ads", "adsense", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+ADVERT_NAMES = {"ad", "ads", "adsense", "advert", "advertisement", "adverts", "sponsored"}
+BOILERPLATE_NAMES = ADVERT_NAMES | {
+    "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disclaimer", "disqus", "footer", "gdpr", "header", "login",
     "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pager", "pagination", "popup",
     "promo", "promotion", "recommended", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social",
-    "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "sponsor", "subscribe", "toolbar", "widget",
 }
 CONTENT_NAMES = {"article", "articlebody", "content", "entry", "main", "post", "story", "text"}
+# Words that a compound name has before the word for what the element is, as in site-header, and after it, as in search-form.
+PLACES = {
+    "article", "blog", "bottom", "entry", "global", "google", "left", "main", "mobile", "page", "post", "primary", "right", "secondary",
+    "site", "story", "text", "top", "user",
+}
+PARTS = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "form", "inner", "item", "items", "left",
+    "links", "list", "posts", "right", "section", "slot", "stories", "top", "unit", "wrap", "wrapper",
+}
 
 NEIGHBOURS = 0.5
 SIBLINGS = 0.5
@@ -152,12 +164,12 @@ class _Blocks(HTMLParser):
         if tag == "p" and self.stack[-1][0] == "p":
             self.stack.pop()
         _, evidence, unseen, parent = self.stack[-1]
-        own = _evidence(tag, attrs)
+        own = _evidence(tag, attrs, evidence > 0)
         if own:
             evidence = own + evidence / 4
         if tag not in INLINE:
             self.number += 1
-            parent = self.number if tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "td") else parent
+            parent = self.number if tag not in HEADINGS | {"p", "li", "tr", "td"} else parent
         self.links += tag == "a"
         self.stack.append((tag, evidence, unseen or tag in UNSEEN, parent))
 
@@ -189,20 +201,38 @@ class _Blocks(HTMLParser):
         self.texts, self.linked = [], 0
 
 
-def _evidence(tag: str, attrs: list[tuple[str, str | None]]) -> float:
-    """What an element says about the text in it: above 0 for content, below 0 for boilerplate."""
+def _evidence(tag: str, attrs: list[tuple[str, str | None]], in_content: bool) -> float:
+    """What an element says about the text in it: above 0 for content, below 0 for boilerplate.
+
+    Adverts are adverts however long their text is. Other names can also be what a text is about, so they
+    weigh less, and long text among content outweighs them. Ids of headings, and of sections
+    within content, are made from titles and say nothing.
+    """
     if tag in BOILERPLATE:
         return -8.0
     if tag in CONTENT:
         return 8.0
     if not attrs or tag in ("html", "body"):
         return 0.0
-    names: set[str] = set()
+    names: list[str] = []
+    titled = tag in HEADINGS or in_content and tag == "section"
     for name, value in attrs:
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return -8.0
-        if name in ("class", "id", "role") and value:
-            names.update(word.lower() for word in _NAME.findall(value))
-    if names & BOILERPLATE_NAMES:
-        return -8.0
-    return 4.0 if names & CONTENT_NAMES else 0.0
+        if value and (name in ("class", "role") or name == "id" and not titled):
+            names += value.split()
+    found = {_meaning(name) for name in names}
+    return -8.0 if -8.0 in found else sum(found)
+
+
+@lru_cache(maxsize=10_000)
+def _meaning(name: str) -> float:
+    """The evidence of one class, id or role, which is a word or a compound such as site-header."""
+    words = [word.lower() for word in _NAME.findall(name)]
+    at = next((k for k, word in enumerate(words) if word in BOILERPLATE_NAMES), None)
+    if at is not None:
+        known = PLACES.issuperset(words[:at]) and (BOILERPLATE_NAMES | CONTENT_NAMES | PARTS).issuperset(words[at:])
+        return 0.0 if not known else -8.0 if ADVERT_NAMES.intersection(words) else -5.0
+    while words and words[-1] in PARTS:
+        words.pop()
+    return 4.0 if words and words[-1] in CONTENT_NAMES else 0.0

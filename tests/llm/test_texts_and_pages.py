@@ -80,6 +80,17 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert got == {1: "A & B Onetwo é three. Four Five", 2: "", 3: "", 4: "", 5: "plain words, and a full sentence."}
 
 
+def test_names_made_from_titles_keep_their_text():
+    long = "The second part of the report says at length what was found and why it matters to the readers. " * 4
+    page = f"""<body><nav>Menu</nav><article><h1>Report</h1><p>{long}</p><section id="search-methods"><h2 id="search">Search</h2><p>We looked.</p>
+      </section><h2 id="related-work">Related work</h2><p>Others did.</p><div class="notice">{long}</div><p>{long}</p>
+      <div class="ad">{long}</div><p>{long}</p><div class="comments"><p>{long}</p><p>{long}</p></div></article></body>"""
+    text = " ".join(long.split())
+    assert main_text.extract(page) == f"Report {text} Search We looked. Related work Others did. {text} {text} {text}"
+    page = '<div class="site-header">Name</div><div class="content with-sidebar"><p>One short line.</p><div class="sidebar-left">Other pages.</div></div>'
+    assert main_text.extract(page) == "One short line."
+
+
 def test_minimum_cut_equals_every_labelling():
     rng = random.Random(1)
     for _ in range(200):
