@@ -21,10 +21,20 @@ from pyspark.sql import functions as F
 from lotwatch.sources.tables import read_table
 
 # Elements whose text is never shown as text.
-UNSEEN = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "canvas", "audio", "video"}
+UNSEEN = {
+    "script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas", "audio", "video", "annotation",
+    "annotation-xml", "mphantom",
+}
+# Elements that can stand in head; any other one ends it.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "label", "datalist"}
 CONTENT = {"article", "main"}
-INLINE = {
+FORMULA = {
+    "annotation", "annotation-xml", "maction", "math", "merror", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom",
+    "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder",
+    "munderover", "semantics",
+}
+INLINE = FORMULA | {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
@@ -159,6 +169,8 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+        if tag == "body" or self.stack[-1][0] == "head" and tag not in IN_HEAD:
+            self.handle_endtag("head")
         if tag in VOID:
             return
         if tag == "p" and self.stack[-1][0] == "p":
@@ -184,6 +196,8 @@ class _Blocks(HTMLParser):
             del self.stack[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1][0] == "head" and not data.isspace():
+            self.handle_endtag("head")
         if not self.stack[-1][2]:
             self.texts.append(data)
             if self.links:

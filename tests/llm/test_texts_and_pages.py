@@ -91,6 +91,17 @@ def test_names_made_from_titles_keep_their_text():
     assert main_text.extract(page) == "One short line."
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<div>", "<noscript><p>Off</p></noscript><body>", "<p>"])
+def test_head_ends_without_its_end_tag(start):
+    page = f"<!doctype html><html><head><meta charset=utf-8><title>T</title><style>p{{}}</style>\n{start}A page without an end of its head."
+    assert main_text.extract(page) == "A page without an end of its head."
+
+
+def test_formulas_are_text():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2 in TeX</annotation></semantics></math>"
+    assert main_text.extract(f"<article><p>It holds for {formula} only.</p></article>") == "It holds for x=2 only."
+
+
 def test_minimum_cut_equals_every_labelling():
     rng = random.Random(1)
     for _ in range(200):
