@@ -18,8 +18,6 @@ from lotwatch.llm.words import SPACES, letting, words_of
 from lotwatch.sources.tables import read_table
 
 BINS = 1 << 16
-# Trusted documents whose n-grams are counted; their ids are sent to every executor.
-MAX_TRUSTED = 50_000
 # Lowest mean log-likelihood ratio per n-gram of a kept document.
 LEAST_SCORE = -0.045
 
@@ -34,9 +32,7 @@ _UNIT = 1_000_000
 FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def judge_quality(
-    docs: DataFrame, labels: DataFrame, bins: int = BINS, max_trusted: int = MAX_TRUSTED, least_score: float = LEAST_SCORE
-) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, bins: int = BINS, least_score: float = LEAST_SCORE) -> DataFrame:
     """``docs`` with the column ``quality``: a struct of figures, score, base_failed and kept.
 
     Figures: n_words, word_chars (code points in words), n_symbols (characters of #*$%&|<>),
@@ -44,12 +40,11 @@ def judge_quality(
     eight that the text has twice or more). base_failed: under 20 words, or over 30 % of the words
     in such runs. kept: base_failed is false and the score is at least ``least_score``.
 
-    Trusted are documents labelled with quality 1 and toxic 0; at most ``max_trusted`` of them are
-    counted, chosen by a hash of doc_id. With no trusted document, or for a document without
-    words, the score is 0. A null text has no words. Repeated rows are judged one by one. An
+    Trusted are all documents labelled with quality 1 and toxic 0. With no trusted document, or for a
+    document without words, the score is 0. A null text has no words. Repeated rows are judged one by one. An
     existing column named quality is replaced.
     """
-    weights = F.split(F.lit(",".join(map(str, _weights(docs, labels, bins, max_trusted)))), ",").cast("array<long>")
+    weights = F.split(F.lit(",".join(map(str, _weights(docs, labels, bins)))), ",").cast("array<long>")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
     measured = letting(
@@ -85,18 +80,12 @@ def run_judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", *[f"quality.{name}" for name in [*FIGURES, "base_failed", "kept", "score"]])
 
 
-def _weights(docs: DataFrame, labels: DataFrame, bins: int, max_trusted: int) -> list[int]:
+def _weights(docs: DataFrame, labels: DataFrame, bins: int) -> list[int]:
     """Per bin, the log ratio of its smoothed frequency in trusted and in all documents, in millionths."""
-    trusted = (
-        labels.where("quality = 1 and toxic = 0 and doc_id is not null")
-        .select(F.col("doc_id").alias("trusted_id"))
-        .distinct()
-        .orderBy(F.xxhash64("trusted_id"), "trusted_id")
-        .limit(max_trusted)
-    )
+    trusted = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select(F.col("doc_id").alias("trusted_id")).distinct()
     counts = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(trusted), F.col("doc_id") == F.col("trusted_id"), "left")
+        .join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
         .select("trusted_id", F.explode(letting(_word_hashes(F.col("text")), lambda h: _bins(h, bins))).alias("bin"))
         .groupBy("bin")
         .agg(F.count("*").alias("every"), F.count("trusted_id").alias("good"))

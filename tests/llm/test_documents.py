@@ -137,6 +137,13 @@ def test_quality_without_trusted_documents_rejects_by_rules_alone(spark, docs):
     assert judged.where("quality.score <> 0 or quality.kept = quality.base_failed").count() == 0
 
 
+def test_quality_counts_every_trusted_document(spark):
+    rows = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 1000).alias("text"))
+    labels = rows.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    # Trusted text is all text here, so no word speaks for or against a document.
+    assert quality.judge_quality(rows, labels).where("quality.score <> 0").count() == 0
+
+
 def test_quality_tells_held_out_labels_apart(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     judged = quality.judge_quality(spark.read.parquet(f"{sf01}/documents.parquet"), labels.where("doc_id % 2 = 1"))
