@@ -18,7 +18,7 @@ def unpack_sorted(packed: bytes, count: int, dtype: type = np.uint64) -> np.ndar
 
 
 def pack(values: np.ndarray) -> bytes:
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
     return _CODEC.compress(planes.tobytes(), asbytes=True)
 
 
