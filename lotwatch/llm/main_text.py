@@ -40,13 +40,13 @@ INLINE = FORMULA | {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-ADVERT_NAMES = {"ad", "ads", "adsense", "advert", "advertisement", "adverts", "sponsored"}
-BOILERPLATE_NAMES = ADVERT_NAMES | {
-    "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "complementary", "consent", "contentinfo", "cookie", "cookies", "disclaimer", "disqus", "footer", "gdpr", "header", "login",
+COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "reply", "respond"}
+BOILERPLATE_NAMES = COMMENT_NAMES | {
+    "ad", "ads", "adsense", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs",
+    "complementary", "consent", "contentinfo", "cookie", "cookies", "disclaimer", "footer", "gdpr", "header", "login",
     "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pager", "pagination", "popup",
-    "promo", "promotion", "recommended", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social",
-    "sponsor", "subscribe", "toolbar", "widget",
+    "promo", "promotion", "recommended", "related", "search", "share", "sharing", "sidebar", "signup", "social",
+    "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 CONTENT_NAMES = {"article", "articlebody", "content", "entry", "main", "post", "story", "text"}
 # Words that a compound name has before the word for what the element is, as in site-header, and after it, as in search-form.
@@ -62,6 +62,12 @@ PARTS = {
 NEIGHBOURS = 0.5
 SIBLINGS = 0.5
 
+# Evidence of elements that are boilerplate or content, and of names that say content. Comments can
+# hold articles of their own, so they weigh more than any article in them.
+NOT_CONTENT, IS_CONTENT, NAMED_CONTENT, COMMENTS = -8.0, 8.0, 4.0, -60.0
+# What unmarked text gains on a page where nothing is marked as content.
+PLAIN = 1.0
+
 _NAME = re.compile(r"[A-Za-z]+")
 _ENDS = (".", "!", "?", "…", ":", ";", '"', "”", "»")
 
@@ -88,7 +94,8 @@ def extract(page: str | None) -> str:
     reader.feed(page)
     reader.close()
     reader.end_block()
-    kept = content_blocks([b[1] for b in reader.blocks], [b[2] for b in reader.blocks])
+    gain = 0.0 if reader.marked else PLAIN
+    kept = content_blocks([b[1] + gain for b in reader.blocks], [b[2] for b in reader.blocks])
     return " ".join(block[0] for block, keep in zip(reader.blocks, kept) if keep)
 
 
@@ -165,6 +172,7 @@ class _Blocks(HTMLParser):
         self.linked = 0
         self.links = 0
         self.number = 0
+        self.marked = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -177,8 +185,9 @@ class _Blocks(HTMLParser):
             self.stack.pop()
         _, evidence, unseen, parent = self.stack[-1]
         own = _evidence(tag, attrs, evidence > 0)
-        if own:
+        if own and not (own == NAMED_CONTENT and evidence < 0):
             evidence = own + evidence / 4
+        self.marked |= evidence > 0
         if tag not in INLINE:
             self.number += 1
             parent = self.number if tag not in HEADINGS | {"p", "li", "tr", "td"} else parent
@@ -218,25 +227,26 @@ class _Blocks(HTMLParser):
 def _evidence(tag: str, attrs: list[tuple[str, str | None]], in_content: bool) -> float:
     """What an element says about the text in it: above 0 for content, below 0 for boilerplate.
 
-    Adverts are adverts however long their text is. Other names can also be what a text is about, so they
-    weigh less, and long text among content outweighs them. Ids of headings, and of sections
-    within content, are made from titles and say nothing.
+    A class, id or role known for boilerplate decides, however long the text is and whatever stands
+    around it. Ids of headings, and of sections within content, are made from titles and say nothing, unless
+    they are just the word for comments.
     """
     if tag in BOILERPLATE:
-        return -8.0
-    if tag in CONTENT:
-        return 8.0
-    if not attrs or tag in ("html", "body"):
+        return NOT_CONTENT
+    if tag in ("html", "body"):
         return 0.0
     names: list[str] = []
     titled = tag in HEADINGS or in_content and tag == "section"
     for name, value in attrs:
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return -8.0
-        if value and (name in ("class", "role") or name == "id" and not titled):
+            return NOT_CONTENT
+        if value and (name in ("class", "role") or name == "id" and (not titled or value.lower() in COMMENT_NAMES)):
             names += value.split()
-    found = {_meaning(name) for name in names}
-    return -8.0 if -8.0 in found else sum(found)
+    found = [_meaning(name) for name in names]
+    least = min(found, default=0.0)
+    if tag in CONTENT:
+        return COMMENTS if least == COMMENTS else IS_CONTENT
+    return least or max(found, default=0.0)
 
 
 @lru_cache(maxsize=10_000)
@@ -246,7 +256,7 @@ def _meaning(name: str) -> float:
     at = next((k for k, word in enumerate(words) if word in BOILERPLATE_NAMES), None)
     if at is not None:
         known = PLACES.issuperset(words[:at]) and (BOILERPLATE_NAMES | CONTENT_NAMES | PARTS).issuperset(words[at:])
-        return 0.0 if not known else -8.0 if ADVERT_NAMES.intersection(words) else -5.0
+        return 0.0 if not known else COMMENTS if COMMENT_NAMES.intersection(words) else NOT_CONTENT
     while words and words[-1] in PARTS:
         words.pop()
-    return 4.0 if words and words[-1] in CONTENT_NAMES else 0.0
+    return NAMED_CONTENT if words and words[-1] in CONTENT_NAMES else 0.0

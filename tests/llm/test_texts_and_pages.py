@@ -86,11 +86,32 @@ def test_names_made_from_titles_keep_their_text():
       </section><h2 id="related-work">Related work</h2><p>Others did.</p><div class="notice">{long}</div><p>{long}</p>
       <div class="ad">{long}</div><p>{long}</p><div class="comments"><p>{long}</p><p>{long}</p></div></article></body>"""
     text = " ".join(long.split())
-    assert main_text.extract(page) == f"Report {text} Search We looked. Related work Others did. {text} {text} {text}"
+    assert main_text.extract(page) == f"Report {text} Search We looked. Related work Others did. {text} {text}"
     page = '<div class="site-header">Name</div><div class="content with-sidebar"><p>One short line.</p><div class="sidebar-left">Other pages.</div></div>'
     assert main_text.extract(page) == "One short line."
 
 
+@pytest.mark.parametrize(
+    "name", ["comments", "sidebar", "notice", "footer", "menu", "newsletter", "related", "social", "header", "promo", "site-footer", "comment-list"]
+)
+def test_named_boilerplate_goes_however_long_it_is(name):
+    # Made-up paragraphs; the one in the named element is as long as the article's own.
+    own, other = ("The article goes on about its subject, in full sentences. " * 8).strip(), ("People said many other things here. " * 20).strip()
+    page = f'<article><p>{own}</p><div class="{name}"><div class="content"><p>{other}</p></div></div><p>{own}</p></article>'
+    assert main_text.extract(page) == f"{own} {own}"
+
+
+def test_comments_that_are_articles_go():
+    long = ("I have something to say about this as well. " * 10).strip()
+    page = f'<main><p>{long}</p><section id="comments"><article><p>{long}</p></article></section><article class="comment"><p>{long}</p></article></main>'
+    assert main_text.extract(page) == long
+
+
+def test_short_plain_page_keeps_its_text():
+    assert main_text.extract("<h1>Hello world</h1><p>Good news today</p>") == "Hello world Good news today"
+    assert main_text.extract('<ul><li><a href="/">Home</a></li></ul><h1>Hello world</h1><p>Good news today</p>') == "Hello world Good news today"
+
+
 @pytest.mark.parametrize("start", ["<body>", "", "<div>", "<noscript><p>Off</p></noscript><body>", "<p>"])
 def test_head_ends_without_its_end_tag(start):
     page = f"<!doctype html><html><head><meta charset=utf-8><title>T</title><style>p{{}}</style>\n{start}A page without an end of its head."
