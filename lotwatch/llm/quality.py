@@ -21,6 +21,9 @@ BINS = 1 << 16
 # Lowest mean log-likelihood ratio per n-gram of a kept document.
 LEAST_SCORE = -0.045
 
+# Labelled documents that the trusted multinomial is fitted on, at most. Their ids go to every task.
+TRUSTED_DOCS = 200_000
+
 # Weight, in n-grams per bin, of the belief that trusted text is like all text; it keeps rare n-grams from deciding.
 PRIOR = 20
 
@@ -32,7 +35,9 @@ _UNIT = 1_000_000
 FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, bins: int = BINS, least_score: float = LEAST_SCORE) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, bins: int = BINS, least_score: float = LEAST_SCORE, trusted_docs: int = TRUSTED_DOCS
+) -> DataFrame:
     """``docs`` with the column ``quality``: a struct of figures, score, base_failed and kept.
 
     Figures: n_words, word_chars (code points in words), n_symbols (characters of #*$%&|<>),
@@ -40,11 +45,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame, bins: int = BINS, least_sc
     eight that the text has twice or more). base_failed: under 20 words, or over 30 % of the words
     in such runs. kept: base_failed is false and the score is at least ``least_score``.
 
-    Trusted are all documents labelled with quality 1 and toxic 0. With no trusted document, or for a
+    Trusted are documents labelled with quality 1 and toxic 0, or ``trusted_docs`` of them chosen by a hash
+    of their doc_id where there are more; all documents count for the corpus. With no trusted document, or for a
     document without words, the score is 0. A null text has no words. Repeated rows are judged one by one. An
     existing column named quality is replaced.
     """
-    weights = F.split(F.lit(",".join(map(str, _weights(docs, labels, bins)))), ",").cast("array<long>")
+    weights = F.split(F.lit(",".join(map(str, _weights(docs, labels, bins, trusted_docs)))), ",").cast("array<long>")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
     measured = letting(
@@ -80,17 +86,22 @@ def run_judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", *[f"quality.{name}" for name in [*FIGURES, "base_failed", "kept", "score"]])
 
 
-def _weights(docs: DataFrame, labels: DataFrame, bins: int) -> list[int]:
-    """Per bin, the log ratio of its smoothed frequency in trusted and in all documents, in millionths."""
-    trusted = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select(F.col("doc_id").alias("trusted_id")).distinct()
-    counts = (
+def count_bins(docs: DataFrame, labels: DataFrame, bins: int, trusted_docs: int) -> DataFrame:
+    """Per bin: its n-grams in all documents (every) and in the trusted ones (good)."""
+    known = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select(F.col("doc_id").alias("trusted_id")).distinct()
+    trusted = F.broadcast(known.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(trusted_docs))
+    return (
         docs.select("doc_id", "text")
         .join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
         .select("trusted_id", F.explode(letting(_word_hashes(F.col("text")), lambda h: _bins(h, bins))).alias("bin"))
         .groupBy("bin")
         .agg(F.count("*").alias("every"), F.count("trusted_id").alias("good"))
-        .collect()
     )
+
+
+def _weights(docs: DataFrame, labels: DataFrame, bins: int, trusted_docs: int) -> list[int]:
+    """Per bin, the log ratio of its smoothed frequency in trusted and in all documents, in millionths."""
+    counts = count_bins(docs, labels, bins, trusted_docs).collect()
     every, good = sum(row.every for row in counts), sum(row.good for row in counts)
     weights = [0] * bins
     for row in counts if good else []:

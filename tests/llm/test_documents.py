@@ -83,6 +83,13 @@ def test_one_document_of_each_group_stays(docs):
     assert {900, 901, 902} <= ids
 
 
+def test_texts_without_repeats_stay_whole(spark):
+    # Two made-up documents that share nothing, so no slice of texts has a place to report.
+    texts = [(k, " ".join(f"{k}word{n}" for n in range(20 + 300 * k))) for k in range(2)]
+    rows = repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_words, r.n_removed) for r in rows) == [(k, text, 20 + 300 * k, 0) for k, text in texts]
+
+
 def test_repeats_equal_brute_force(docs):
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     first: dict = {}
@@ -137,6 +144,18 @@ def test_quality_without_trusted_documents_rejects_by_rules_alone(spark, docs):
     assert judged.where("quality.score <> 0 or quality.kept = quality.base_failed").count() == 0
 
 
+def test_quality_keeps_texts_out_of_shuffles(spark, docs):
+    # Every document counts for the corpus, but its text must not travel to meet its label.
+    labels = spark.createDataFrame([(3, 1, 0)], "doc_id long, quality int, toxic int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = quality.count_bins(docs, labels, quality.BINS, 10)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_quality_counts_every_trusted_document(spark):
     rows = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 1000).alias("text"))
     labels = rows.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
