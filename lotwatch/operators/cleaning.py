@@ -126,47 +126,19 @@ def clean_listings(raw: DataFrame, per: Sequence[str] = ("link",)) -> DataFrame:
     """Raw rows to valid listing rows, one per ``per`` (by default one per link).
 
     The survivor of a link is its valid row with the latest ``fetched_at``; among rows
-    fetched at the same instant, the first in ascending order of all raw columns, a
+    fetched at the same instant, the first in ascending order of the listing columns, a
     missing value after any present one.
 
-    The preference key is the raw row itself (newest fetch first, then every column),
-    so one ``min`` over a single struct picks the survivor and carries its text: the
-    shuffle moves each surviving raw row once, combined map-side, and the survivors are
-    typed again afterwards, which is cheap.
+    The preference key is the typed row itself (newest fetch first, then every column), so
+    one ``min`` over a single struct picks the survivor and carries it: the shuffle moves
+    each surviving row once, combined map-side.
     """
-    cols = raw.columns
-    inner = [f"_c{i}" for i in range(len(cols))]
-    renamed = spread_for_cpu(raw).select(*[F.col(c).alias(n) for c, n in zip(cols, inner)], *_typed_from(cols, inner))
-    valid = renamed.where(rules.is_valid_listing())
-    key_parts = [(-F.unix_micros(F.col(inner[cols.index("fetched_at")]))).alias("_time")]
-    for n in inner:
-        key_parts += [F.col(n).isNull().alias(f"{n}_null"), F.col(n).alias(n)]
-    group = [inner[cols.index(c)] for c in per]
-    best = valid.groupBy(*group).agg(F.min(F.struct(*key_parts)).alias("_best"))
-    survivors = best.select(*[F.col(f"_best.{n}").alias(c) for c, n in zip(cols, inner)])
     keep = [c for c in per if c != "link"]
-    return survivors.select(*[F.col(c) for c in keep], *typed_listing_columns()).select(*keep, *LISTING_COLUMNS)
-
-
-def _typed_from(cols: Sequence[str], inner: Sequence[str]) -> list[Column]:
-    """The listing rule inputs computed from raw columns that were renamed to ``inner``."""
-    raw = dict(zip(cols, inner))
-
-    def c(name: str) -> Column:
-        return F.col(raw[name])
-
-    return [
-        c("link").alias("link"),
-        parsing.clean_title(c("title")).alias("title"),
-        parsing.parse_price(c("price_text")).alias("price"),
-        parsing.parse_mileage(c("mileage_text")).alias("km_driven"),
-        c("brand").alias("brand"),
-        c("model").alias("model"),
-        parsing.parse_year(c("mfg_year_text")).alias("year"),
-        parsing.last_address_part(c("address")).alias("location"),
-        c("gearbox").alias("transmission"),
-        c("fuel").alias("fuel_type"),
-    ]
+    valid = conform(raw, keep=[*keep, "fetched_at"]).where(rules.is_valid_listing())
+    rest = [c for c in LISTING_COLUMNS if c not in per]
+    parts = [part for c in rest for part in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))]
+    best = F.min(F.struct((-F.unix_micros("fetched_at")).alias("_time"), *parts)).alias("_best")
+    return valid.groupBy(*per).agg(best).select(*per, *[f"_best.{c}" for c in rest]).select(*keep, *LISTING_COLUMNS)
 
 
 def rejected_rows(raw: DataFrame, keep: Sequence[str] = ("batch_id", "fetched_at")) -> DataFrame:

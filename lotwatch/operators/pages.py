@@ -8,13 +8,13 @@ no shuffle ever moves page HTML.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.html import scan_cards
 from lotwatch.functions.layout import DEFAULT_LAYOUT, SiteLayout
 from lotwatch.operators.cleaning import latest_per_key
+from lotwatch.operators.joins import hold
 from lotwatch.operators.partitions import spread_for_cpu
 
 PAGE_KEY = ["scan_id", "page_no"]
@@ -67,7 +67,7 @@ class PageScan:
 
     def __init__(self, index_pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> None:
         self.layout = layout
-        self.scanned = stored_cards(index_pages, layout).persist(StorageLevel.MEMORY_AND_DISK)
+        self.scanned = hold(stored_cards(index_pages, layout))
 
     def release(self) -> None:
         """Drop the cached card rows once every result built from this scan has been used."""

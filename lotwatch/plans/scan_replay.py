@@ -20,12 +20,12 @@ card takes the last event before it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.layout import DEFAULT_LAYOUT, SiteLayout
 from lotwatch.operators import changes
+from lotwatch.operators.joins import hold
 from lotwatch.operators.pages import PageScan
 from lotwatch.plans import crawl
 from lotwatch.sources import versions
@@ -34,8 +34,7 @@ from lotwatch.sources.tables import read_table
 REFRESH_DDL = "scan_id bigint, link string"
 
 
-def _latest_fetch_per_scan(detail_pages: DataFrame, layout: SiteLayout) -> DataFrame:
-    prices = crawl.detail_prices(detail_pages, layout)
+def _latest_fetch_per_scan(prices: DataFrame) -> DataFrame:
     key = F.struct("fetched_at", F.col("price_text").isNotNull(), "price_text")
     return prices.groupBy("scan_id", "link").agg(F.max_by("price_text", key).alias("price_text"))
 
@@ -64,27 +63,26 @@ def _classify_against_events(cards: DataFrame, base: DataFrame, events: DataFram
     return joined.select("scan_id", "page_no", "pos", "link", "price_text", change.alias("change"))
 
 
-def replay_scans(
+def refreshes(
     spark: SparkSession,
     index_pages: DataFrame,
-    detail_pages: DataFrame,
+    prices: DataFrame,
     state: DataFrame,
     run: int | None = 40,
     max_pages: int = 999,
     layout: SiteLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """The state after every stored run in scan order, with each link's refresh count.
+    """Every link that a run refreshes and has an ad page for: scan_id, link and price_text.
 
-    For each run: the links to refresh are detected against the current state, and each
-    of them with a fetched ad page in that run takes the page's price text.
+    The runs of ``index_pages`` follow each other in the order of scan_id. For each, the links
+    to refresh are detected against the state that the runs before it left, and each of them
+    with an ad page fetched in that run takes the page's price text. ``prices`` has the price text of the
+    ad pages: scan_id, link, fetched_at and price_text.
     """
-    level = StorageLevel.MEMORY_AND_DISK
     versions.shared_checkpoint_dir(spark)
-    cards = PageScan(index_pages, layout).usable_cards(max_pages).select(
-        "scan_id", "page_no", "pos", "link", "price_text"
-    ).persist(level)
-    base = changes.relevant_state(state, cards).select("link", "price_text").persist(level)
-    fetched = _latest_fetch_per_scan(detail_pages, layout).persist(level)
+    cards = hold(PageScan(index_pages, layout).usable_cards(max_pages).select("scan_id", "page_no", "pos", "link", "price_text"))
+    base = hold(changes.relevant_state(state, cards).select("link", "price_text"))
+    fetched = hold(_latest_fetch_per_scan(prices))
     runs = cards.select("scan_id").distinct().count()
     refresh = spark.createDataFrame([], REFRESH_DDL)
     frontier = None  # runs up to and including the frontier are final
@@ -104,7 +102,11 @@ def replay_scans(
         if first_changed is None:
             break
         frontier = first_changed
-    events = refresh.join(fetched, ["scan_id", "link"])
+    return refresh.join(fetched, ["scan_id", "link"])
+
+
+def advance_by_runs(state: DataFrame, events: DataFrame) -> DataFrame:
+    """The state after the runs of ``events`` (see ``refreshes``), with each link's refresh count."""
     last = events.groupBy("link").agg(
         F.max_by("price_text", "scan_id").alias("_new_price"), F.count(F.lit(1)).cast("int").alias("refreshed")
     )
@@ -116,6 +118,20 @@ def replay_scans(
     )
 
 
+def replay_scans(
+    spark: SparkSession,
+    index_pages: DataFrame,
+    detail_pages: DataFrame,
+    state: DataFrame,
+    run: int | None = 40,
+    max_pages: int = 999,
+    layout: SiteLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """The state after every stored run in scan order, with each link's refresh count."""
+    prices = crawl.detail_prices(detail_pages, layout)
+    return advance_by_runs(state, refreshes(spark, index_pages, prices, state, run, max_pages, layout))
+
+
 def run_replay_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_scans(
         spark,

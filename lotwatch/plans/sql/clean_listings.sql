@@ -1,5 +1,5 @@
 -- Valid raw rows, one per link: the latest fetch, then the first row in ascending order of
--- all raw columns (missing values last).
+-- all listing columns (missing values last).
 WITH typed AS (
     SELECT r.*,
            TRY_CAST(regexp_extract(replace(replace(price_text, '.', ''), ' đ', ''), '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS BIGINT) AS price,
@@ -18,6 +18,6 @@ WITH typed AS (
       AND transmission IS NOT NULL AND fuel_type IS NOT NULL
 ), latest AS (
     SELECT * FROM valid
-    QUALIFY row_number() OVER (PARTITION BY link ORDER BY fetched_at DESC, batch_id ASC NULLS LAST, fetched_at ASC NULLS LAST, link ASC NULLS LAST, title ASC NULLS LAST, price_text ASC NULLS LAST, address ASC NULLS LAST, mileage_text ASC NULLS LAST, origin ASC NULLS LAST, car_condition ASC NULLS LAST, brand ASC NULLS LAST, model ASC NULLS LAST, mfg_year_text ASC NULLS LAST, gearbox ASC NULLS LAST, fuel ASC NULLS LAST, body_type ASC NULLS LAST, seats_text ASC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY link ORDER BY fetched_at DESC, clean_title NULLS LAST, price, km_driven, brand, model, year, location, transmission, fuel_type) = 1
 )
 SELECT link, clean_title AS title, price, km_driven, brand, model, year, location, transmission, fuel_type FROM latest

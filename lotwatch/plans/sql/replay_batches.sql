@@ -18,7 +18,7 @@ WITH typed AS (
       AND transmission IS NOT NULL AND fuel_type IS NOT NULL
 ), survivors AS (
     SELECT * FROM valid
-    QUALIFY row_number() OVER (PARTITION BY batch_id, link ORDER BY fetched_at DESC, batch_id ASC NULLS LAST, fetched_at ASC NULLS LAST, link ASC NULLS LAST, title ASC NULLS LAST, price_text ASC NULLS LAST, address ASC NULLS LAST, mileage_text ASC NULLS LAST, origin ASC NULLS LAST, car_condition ASC NULLS LAST, brand ASC NULLS LAST, model ASC NULLS LAST, mfg_year_text ASC NULLS LAST, gearbox ASC NULLS LAST, fuel ASC NULLS LAST, body_type ASC NULLS LAST, seats_text ASC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY batch_id, link ORDER BY fetched_at DESC, clean_title NULLS LAST, price, km_driven, brand, model, year, location, transmission, fuel_type) = 1
 ), firsts AS (
     SELECT * FROM survivors QUALIFY row_number() OVER (PARTITION BY link ORDER BY batch_id) = 1
 ), lasts AS (

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch.plans import jobs, loads
+from lotwatch.plans.analysis import ListingRulesBroken
 from lotwatch.sources import csv_io, versions
 from lotwatch.sources.jdbc import ExportFailed, export_tables
 from lotwatch.sources.tables import read_table
@@ -117,15 +118,82 @@ def test_every_mart_is_tried_when_one_cannot_be_built(spark, tables, monkeypatch
     assert set(err.value.failures) == {"gold_deals"} and len(written) == 3
 
 
-def test_catch_up_ingests_missed_runs_in_order(spark, tables, scratch):
-    first = jobs.newest_scan(tables["index_pages"])
-    newest = [tables[name].where(F.col("scan_id") == first) for name in ("index_pages", "detail_pages")]
-    both = [pages.unionByName(pages.withColumn("scan_id", F.col("scan_id") + 1)) for pages in newest]
-    paths = jobs.DailyPaths(scratch)
-    run = lambda: jobs.catch_up(spark, *both, paths, tables["price_state"], tables["listings"])
+@pytest.fixture(scope="module")
+def newest_runs(spark):
+    """The tables with the pages of the three newest runs only."""
+    d = data_dir("sf0.01")
+    found = {t: read_table(spark, d, t) for t in ("index_pages", "detail_pages", "price_state", "listings")}
+    oldest = sorted(r.scan_id for r in found["index_pages"].select("scan_id").distinct().collect())[-3]
+    return found | {t: found[t].where(F.col("scan_id") >= oldest) for t in ("index_pages", "detail_pages")}
+
+
+@pytest.fixture(scope="module")
+def run_by_run(spark, newest_runs, tmp_path_factory):
+    """The listings and the state after each of those runs was ingested and loaded alone, oldest first."""
+    tables, paths = newest_runs, jobs.DailyPaths(str(tmp_path_factory.mktemp("alone")))
+    state, table = tables["price_state"], tables["listings"]
+    for scan_id in sorted(r.scan_id for r in tables["index_pages"].select("scan_id").distinct().collect()):
+        jobs.ingest_batch(spark, tables["index_pages"], tables["detail_pages"], state, scan_id, scan_id, paths)
+        latest, batch = versions.latest_version(spark, paths.state_root), versions.complete_version(spark, paths.raw_root, scan_id)
+        state = csv_io.read_price_state(spark, latest.path) if latest else state
+        if batch is not None:
+            table = loads.load_batch(spark, batch.path, paths.listings_root, scan_id, start=tables["listings"]).table or table
+    return sorted(map(str, table.collect())), sorted(map(str, state.collect()))
+
+
+@pytest.mark.parametrize("stop", [None, "write_price_state", "replay_batches"])
+def test_catch_up_equals_run_by_run(spark, newest_runs, run_by_run, scratch, monkeypatch, stop):
+    tables, paths = newest_runs, jobs.DailyPaths(scratch)
+    run = lambda: jobs.catch_up(spark, tables["index_pages"], tables["detail_pages"], paths, tables["price_state"], tables["listings"])
+    if stop is not None:  # made up for the test: the job dies at this step, and is started again
+        def die(*_):
+            raise RuntimeError("stopped")
+
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(csv_io if stop == "write_price_state" else loads, stop, die)
+            run()
+        assert jobs.finished_scans(spark, paths).count() == 0
     listings = run()
-    assert [v.last_batch for v in versions.list_versions(spark, f"{scratch}/finished")] == [first, first + 1]
-    assert listings.count() >= tables["listings"].count()
+    advanced = csv_io.read_price_state(spark, versions.latest_version(spark, paths.state_root).path)
+    assert (sorted(map(str, listings.collect())), sorted(map(str, advanced.collect()))) == run_by_run
+    scans = {r.scan_id for r in tables["index_pages"].select("scan_id").distinct().collect()}
+    assert {r.scan_id for r in jobs.finished_scans(spark, paths).collect()} == scans
+    batches = csv_io.read_raw_batches(spark, versions.list_versions(spark, paths.catch_ups_root)[0].path)
+    assert {r.batch_id for r in batches.select("batch_id").distinct().collect()} <= scans
     before = [v.path for v in versions.list_versions(spark, paths.listings_root)]
-    assert sorted(run().collect()) == sorted(listings.collect())
+    assert sorted(map(str, run().collect())) == sorted(map(str, listings.collect()))
     assert [v.path for v in versions.list_versions(spark, paths.listings_root)] == before
+
+
+def test_catch_up_goes_on_with_later_runs(spark, newest_runs, run_by_run, scratch):
+    tables, newest = newest_runs, jobs.newest_scan(newest_runs["index_pages"])
+    paths = jobs.DailyPaths(scratch)
+    run = lambda pages: jobs.catch_up(spark, pages, tables["detail_pages"], paths, tables["price_state"], tables["listings"])
+    run(tables["index_pages"].where(F.col("scan_id") < newest))
+    assert jobs.finished_scans(spark, paths).where(F.col("scan_id") == newest).isEmpty()
+    again = run(tables["index_pages"])
+    assert sorted(map(str, again.collect())) == run_by_run[0]
+    # A run of pages that were seen before has nothing to refresh, and so no batch.
+    seen = tables["index_pages"].where(F.col("scan_id") == newest).withColumn("scan_id", F.col("scan_id") + 1)
+    assert sorted(map(str, run(seen).collect())) == run_by_run[0]
+    assert len(versions.list_versions(spark, paths.finished_root)) == 3
+
+
+def test_broken_listings_keep_the_old_marts(spark, newest_runs, scratch):
+    tables = newest_runs
+    scan_id, paths = jobs.newest_scan(tables["index_pages"]), jobs.DailyPaths(scratch)
+    broken = tables["listings"].withColumn("km_driven", F.lit(0).cast("long"))
+    with pytest.raises(ListingRulesBroken, match="bad_mileage"):
+        jobs.daily_run(spark, tables["index_pages"], tables["detail_pages"], paths, scan_id, scan_id, tables["price_state"], broken)
+    jobs.catch_up(spark, tables["index_pages"], tables["detail_pages"], jobs.DailyPaths(f"{scratch}/c"), tables["price_state"], broken)
+    assert not versions.exists(spark, paths.marts_root) and not versions.exists(spark, f"{scratch}/c/marts")
+
+
+def test_jobs_leave_nothing_in_the_cache(spark, newest_runs, scratch):
+    tables = newest_runs
+    spark.catalog.clearCache()
+    scan_id, paths = jobs.newest_scan(tables["index_pages"]), jobs.DailyPaths(scratch)
+    args = (spark, tables["index_pages"], tables["detail_pages"], paths)
+    jobs.daily_run(*args, scan_id, scan_id, tables["price_state"], tables["listings"])
+    jobs.catch_up(*args, tables["price_state"], tables["listings"])
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
