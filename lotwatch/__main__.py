@@ -16,12 +16,12 @@ import os
 
 from pyspark.sql import SparkSession
 
-from lotwatch.plans import analysis, crawl, fair_price, jobs, loads, marts, raw_reports, scan_replay
+from lotwatch.plans import analysis, crawl, fair_price, jobs, loads, marts, offers, raw_reports, scan_replay, tracking
 from lotwatch.streaming import jobs as streams
 from lotwatch.sources.jdbc import jdbc_writer, parquet_writer
 from lotwatch.sources.tables import read_table
 
-REPORT_MODULES = (marts, raw_reports, loads, crawl, analysis, fair_price, scan_replay, jobs, streams)
+REPORT_MODULES = (marts, raw_reports, loads, crawl, analysis, tracking, offers, fair_price, scan_replay, jobs, streams)
 
 
 def report_names() -> list[str]:

@@ -134,7 +134,7 @@ def clean_listings(raw: DataFrame, per: Sequence[str] = ("link",)) -> DataFrame:
     each surviving row once, combined map-side.
     """
     keep = [c for c in per if c != "link"]
-    valid = conform(raw, keep=[*keep, "fetched_at"]).where(rules.is_valid_listing())
+    valid = conform(raw, keep=dict.fromkeys([*keep, "fetched_at"])).where(rules.is_valid_listing())
     rest = [c for c in LISTING_COLUMNS if c not in per]
     parts = [part for c in rest for part in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))]
     best = F.min(F.struct((-F.unix_micros("fetched_at")).alias("_time"), *parts)).alias("_best")
