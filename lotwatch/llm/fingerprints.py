@@ -57,7 +57,7 @@ def fingerprint(text: Column, terms: np.ndarray) -> Column:
     Equal texts have equal fingerprints. A text without a term of the lexicon uses all its terms. Texts
     that are null, empty or blank share one fingerprint.
     """
-    return F.arrow_udf(lambda texts: _fingerprints(texts, terms), "string")(text)
+    return F.arrow_udf(lambda texts: fingerprints(texts, terms), "string")(text)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -100,7 +100,8 @@ def _choose(group: pa.Table, least: float, most: float) -> pa.Table:
     return pa.table({"part": group.column("part")[:1], "chosen": pa.array([chosen.tobytes()])})
 
 
-def _fingerprints(texts: pa.Array, lexicon: np.ndarray) -> pa.Array:
+def fingerprints(texts: pa.Array, lexicon: np.ndarray) -> pa.Array:
+    """What ``fingerprint`` gives, for the texts that a task has at hand."""
     out = []
     for _, part in slices(texts):
         terms, owner = _terms(part)
