@@ -40,6 +40,33 @@ def parse_mileage(text: Column | str) -> Column:
     return F.coalesce(read_integer(text, "bigint"), F.lit(0).cast("bigint"))
 
 
+def _plain(text: Column | str) -> Column:
+    """Lower case, every Unicode white space as a space, ends trimmed."""
+    return F.trim(F.lower(F.regexp_replace(_col(text), r"(?U)\s", " ")))
+
+
+def respell_price(text: Column | str) -> Column:
+    """A price text as ``parse_price`` reads it, with prices in words and a ``đ`` next to the digits made readable.
+
+    ``'650 triệu'`` gives 650000000, ``'1 tỷ 200 triệu'`` 1200000000 and ``'650.000.000đ'`` 650000000. Any other text
+    reads as before.
+    """
+    plain = _plain(text)
+    words = r"^(?:([0-9]{1,9}) tỷ)?(?:(?:^| )([0-9]{1,9}) triệu)?$"
+    count = lambda group: F.coalesce(F.regexp_extract(plain, words, group).try_cast("bigint"), F.lit(0))
+    amount = count(1) * 1_000_000_000 + count(2) * 1_000_000
+    return F.when(plain.rlike(words) & (plain != ""), amount.cast("string")).otherwise(F.regexp_replace(plain, "([0-9])đ", "$1 đ"))
+
+
+def respell_mileage(text: Column | str) -> Column:
+    """A mileage text as ``parse_mileage`` reads it, without a final ``km`` and without dots between thousands.
+
+    ``'45.000'``, ``'45000 km'`` and ``'45.000 km'`` all read as 45000.
+    """
+    number = F.regexp_replace(_plain(text), r" *km$", "")
+    return F.when(number.rlike(r"^[0-9]{1,3}(\.[0-9]{3})+$"), F.replace(number, F.lit("."))).otherwise(number)
+
+
 def parse_year(text: Column | str) -> Column:
     """Year of manufacture as an int; NULL when unreadable (``'trước năm 1980'``)."""
     return read_integer(text, "int")

@@ -122,14 +122,13 @@ def valid_rows(raw: DataFrame, keep: Sequence[str] = (), newest: bool = True) ->
     return typed_with_order(raw, keep, newest).where(rules.is_valid_listing())
 
 
-def clean_listings(raw: DataFrame, per: Sequence[str] = ("link",)) -> DataFrame:
-    """Raw rows to valid listing rows, one per ``per`` (by default one per link).
+def valid_row_per_key(raw: DataFrame, per: Sequence[str] = ("link",), newest: bool = True) -> DataFrame:
+    """The valid row of each ``per`` with the latest ``fetched_at``, or the earliest with ``newest=False``.
 
-    The survivor of a link is its valid row with the latest ``fetched_at``; among rows
-    fetched at the same instant, the first in ascending order of the listing columns, a
-    missing value after any present one.
+    Among rows fetched at the same instant, the first in ascending order of the listing columns, a
+    missing value after any present one. Columns: ``per``, fetched_at and the listing columns.
 
-    The preference key is the typed row itself (newest fetch first, then every column), so
+    The preference key is the typed row itself (fetch time first, then every column), so
     one ``min`` over a single struct picks the survivor and carries it: the shuffle moves
     each surviving row once, combined map-side.
     """
@@ -137,8 +136,15 @@ def clean_listings(raw: DataFrame, per: Sequence[str] = ("link",)) -> DataFrame:
     valid = conform(raw, keep=dict.fromkeys([*keep, "fetched_at"])).where(rules.is_valid_listing())
     rest = [c for c in LISTING_COLUMNS if c not in per]
     parts = [part for c in rest for part in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))]
-    best = F.min(F.struct((-F.unix_micros("fetched_at")).alias("_time"), *parts)).alias("_best")
-    return valid.groupBy(*per).agg(best).select(*per, *[f"_best.{c}" for c in rest]).select(*keep, *LISTING_COLUMNS)
+    sign = -1 if newest else 1
+    best = F.min(F.struct((F.unix_micros("fetched_at") * sign).alias("_time"), *parts)).alias("_best")
+    fetched = [] if "fetched_at" in per else [F.timestamp_micros(F.col("_best._time") * sign).alias("fetched_at")]
+    return valid.groupBy(*per).agg(best).select(*per, *fetched, *[f"_best.{c}" for c in rest])
+
+
+def clean_listings(raw: DataFrame, per: Sequence[str] = ("link",)) -> DataFrame:
+    """Raw rows to valid listing rows, one per ``per`` (by default one per link), as ``valid_row_per_key`` picks them."""
+    return valid_row_per_key(raw, per).select(*[c for c in per if c != "link"], *LISTING_COLUMNS)
 
 
 def rejected_rows(raw: DataFrame, keep: Sequence[str] = ("batch_id", "fetched_at")) -> DataFrame:

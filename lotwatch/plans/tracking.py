@@ -1,4 +1,4 @@
-"""What became of each ad: its dated versions, whether it is still listed, and ads the crawler lost."""
+"""What became of each ad: its dated versions, whether it is still listed, reposts, and ads the crawler lost."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions import parsing, rules
-from lotwatch.operators.cleaning import LISTING_COLUMNS, clean_listings
+from lotwatch.operators.cleaning import LISTING_COLUMNS, clean_listings, valid_row_per_key
+from lotwatch.operators.joins import broadcast_if_small
 from lotwatch.operators.pages import PageScan
+from lotwatch.plans.marts import PEER_KEYS
 from lotwatch.sources import csv_io, versions
 from lotwatch.sources.tables import read_table
 
@@ -98,6 +100,58 @@ def _next_number(spark: SparkSession, root: str) -> int:
     return 0 if latest is None else latest.last_batch + 1
 
 
+def trace_reposts(raw: DataFrame, min_percent: int = 60, max_km: int = 1_000) -> DataFrame:
+    """Ads for a car that was advertised before under another link, with the most similar earlier ad.
+
+    Both ads name the same car and province, the later one has up to ``max_km`` more on the clock, and their titles
+    share at least ``min_percent`` of their distinct words, whatever the case. Of equally similar ads the latest
+    counts, then the smallest link. An ad without a title matches nothing, nor does the same ad under http and https.
+
+    Two titles this similar share one of their rarest words, however the rest is worded. Ads therefore meet only by
+    car, mileage step and one of those words, never all ads of a common model.
+    """
+    car = [*PEER_KEYS, "location"]
+    words = F.array_distinct(F.split(F.lower("title"), " "))
+    ads = valid_row_per_key(raw, newest=False).where(F.length("title") > 0).select(
+        "link", "fetched_at", "price", "km_driven", *car, words.alias("_words")
+    )
+    spelled = ads.withColumn("_word", F.explode("_words"))
+    counts = spelled.groupBy("_word").agg(F.count("*").alias("_count"))
+    rarest = F.row_number().over(Window.partitionBy("link").orderBy("_count", "_word"))
+    size = F.size("_words")
+    must_share = F.floor((size * min_percent + 99) / 100)
+    keyed = spelled.join(broadcast_if_small(counts), "_word").withColumn("_rank", rarest).where(F.col("_rank") <= size - must_share + 1)
+
+    step = F.floor(F.col("km_driven") / (max_km + 1))
+    later = keyed.withColumn("_step", step)
+    earlier = keyed.select(
+        *car, "_word", F.explode(F.array(step, step + 1)).alias("_step"), F.col("link").alias("previous_link"),
+        F.col("fetched_at").alias("previous_posted_at"), F.col("price").alias("previous_price"),
+        F.col("km_driven").alias("_km"), F.col("_words").alias("_others"),
+    )
+    shared = F.size(F.array_intersect("_words", "_others"))
+    pairs = later.join(earlier, [*car, "_word", "_step"]).where(
+        (F.col("previous_posted_at") < F.col("fetched_at"))
+        & (F.col("km_driven") - F.col("_km")).between(0, max_km)
+        & (_any_scheme("link") != _any_scheme("previous_link"))
+    )
+    alike = pairs.withColumn("_shared", shared).withColumn("_union", F.size("_words") + F.size("_others") - F.col("_shared"))
+    alike = alike.where(F.col("_shared") * 100 >= F.col("_union") * min_percent)
+    order = F.struct(
+        (-F.col("_shared") / F.col("_union")).alias("less"), (-F.unix_micros("previous_posted_at")).alias("age"),
+        "previous_link", "previous_posted_at", "previous_price",
+    )
+    best = alike.groupBy("link", "fetched_at", "price").agg(F.min(order).alias("_best"))
+    return best.select(
+        "link", "_best.previous_link", (-F.col("_best.less")).alias("similarity"), F.col("fetched_at").alias("posted_at"),
+        "_best.previous_posted_at", "price", "_best.previous_price",
+    )
+
+
+def run_trace_reposts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trace_reposts(read_table(spark, tables_dir, "raw_ads"))
+
+
 def run_listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_history(read_table(spark, tables_dir, "raw_ads"))
 
