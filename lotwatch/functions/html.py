@@ -22,6 +22,7 @@ import re
 import sys
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from hashlib import sha256
 from html import unescape
 
 import pandas as pd
@@ -233,6 +234,53 @@ def page_cards(page: str, card: Selector, price: Selector) -> list[tuple[str | N
     return [(href, text) for href, text in scanner.cards]
 
 
+class _TextPerSelector(_Scanner):
+    def __init__(self) -> None:
+        super().__init__()
+        self.texts: dict[tuple[str, str, str], str] = {}
+
+    def on_start(self, tag: str, raw_attrs: str, depth: int) -> None:
+        if "class" not in raw_attrs.lower() and "itemprop" not in raw_attrs.lower():
+            return
+        attrs = parse_attrs(raw_attrs)
+        names = [(tag, "class", token) for token in (attrs.get("class") or "").split()]
+        if attrs.get("itemprop"):
+            names.append((tag, "itemprop", attrs["itemprop"]))
+        fresh = [n for n in dict.fromkeys(names) if n not in self.texts]
+        if fresh:
+            self.texts.update(dict.fromkeys(fresh, ""))
+            self.capture(depth, lambda text: self.texts.update(dict.fromkeys(fresh, text)))
+
+
+def text_per_selector(page: str) -> dict[tuple[str, str, str], str]:
+    """The text that each selector of a page would give: (tag, 'class' or 'itemprop', value) to its first element's text."""
+    scanner = _TextPerSelector()
+    scanner.read(page)
+    return scanner.texts
+
+
+def scan_selectors(pages: DataFrame, carry: Iterable[str], html: str = "html") -> DataFrame:
+    """One row per selector of every page row: tag, attribute, value and text_hash, with the ``carry`` columns.
+
+    text_hash is the SHA-256 of the text, so that long texts don't travel. ``carry`` columns must not be null.
+    """
+    carry = list(carry)
+    fields = [StructField(n, StringType()) for n in ("tag", "attribute", "value", "text_hash")]
+    schema = StructType([*pages.select(*carry).schema.fields, *fields])
+
+    def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [
+                (*key, *selector, sha256(text.encode("utf-8", "replace")).hexdigest())
+                for *key, page in batch[[*carry, html]].itertuples(index=False, name=None)
+                for selector, text in text_per_selector(page).items()
+                if text
+            ]
+            yield pd.DataFrame(rows, columns=schema.names)
+
+    return pages.select(*carry, html).mapInPandas(_scan, schema)
+
+
 def extract_fields(html: Column | str, selectors: Mapping[str, Selector]) -> Column:
     """A struct column with the text of the first element matching each selector.
 

@@ -1,4 +1,4 @@
-"""What a buyer sees: names in one spelling, and the offers that nothing beats."""
+"""What a buyer sees: names in one spelling, the offers that nothing beats, and similar cars."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.spelling import province_key, tidy
 from lotwatch.operators.joins import broadcast_if_small
+from lotwatch.operators.nearest import nearest_rows
 from lotwatch.operators.skyline import unbeaten
 from lotwatch.plans.marts import LINE_KEYS
 from lotwatch.sources.tables import read_table
@@ -48,6 +49,27 @@ def best_offers(listings: DataFrame, newest_year: int = 2026) -> DataFrame:
     )
 
 
+def similar_cars(listings: DataFrame, n: int = 5, km_per_year: int = 20_000) -> DataFrame:
+    """For every listing, the ``n`` most similar others of its car line, nearest first, with their prices.
+
+    Two listings are as far apart as their mileages, plus ``km_per_year`` for each year between their model years; ties go
+    by link. A listing alone in its line has no row.
+    """
+    near = nearest_rows(listings, LINE_KEYS, "link", "km_driven", "year", km_per_year, n, carry="price")
+    return near.select(
+        "link",
+        F.col("rank").alias("similarity_rank"),
+        F.col("near_link").alias("similar_link"),
+        "distance",
+        F.col("near_price").alias("similar_price"),
+        (F.col("near_price") - F.col("price")).alias("price_difference"),
+    )
+
+
+def run_similar_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similar_cars(read_table(spark, tables_dir, "listings"))
+
+
 def run_standardize_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return standardize_listings(read_table(spark, tables_dir, "listings"))
 

@@ -32,6 +32,7 @@ from lotwatch.sources import versions
 from lotwatch.sources.tables import read_table
 
 REFRESH_DDL = "scan_id bigint, link string"
+CARD_COLUMNS = ["scan_id", "page_no", "pos", "link", "price_text"]
 
 
 def _latest_fetch_per_scan(prices: DataFrame) -> DataFrame:
@@ -79,10 +80,18 @@ def refreshes(
     with an ad page fetched in that run takes the page's price text. ``prices`` has the price text of the
     ad pages: scan_id, link, fetched_at and price_text.
     """
-    versions.shared_checkpoint_dir(spark)
-    cards = hold(PageScan(index_pages, layout).usable_cards(max_pages).select("scan_id", "page_no", "pos", "link", "price_text"))
+    cards = hold(PageScan(index_pages, layout).usable_cards(max_pages).select(*CARD_COLUMNS))
     base = hold(changes.relevant_state(state, cards).select("link", "price_text"))
     fetched = hold(_latest_fetch_per_scan(prices))
+    return settle(spark, cards, base, fetched, run).join(fetched, ["scan_id", "link"])
+
+
+def settle(spark: SparkSession, cards: DataFrame, base: DataFrame, fetched: DataFrame, run: int | None) -> DataFrame:
+    """The links that each run would refresh: scan_id and link, with or without an ad page.
+
+    ``cards`` are the cards on usable pages, ``base`` the stored state and ``fetched`` the price text per run and ad page.
+    """
+    versions.shared_checkpoint_dir(spark)
     runs = cards.select("scan_id").distinct().count()
     refresh = spark.createDataFrame([], REFRESH_DDL)
     frontier = None  # runs up to and including the frontier are final
@@ -102,7 +111,7 @@ def refreshes(
         if first_changed is None:
             break
         frontier = first_changed
-    return refresh.join(fetched, ["scan_id", "link"])
+    return refresh
 
 
 def advance_by_runs(state: DataFrame, events: DataFrame) -> DataFrame:
@@ -132,6 +141,48 @@ def replay_scans(
     return advance_by_runs(state, refreshes(spark, index_pages, prices, state, run, max_pages, layout))
 
 
+def tune_early_stop(
+    spark: SparkSession,
+    index_pages: DataFrame,
+    detail_pages: DataFrame,
+    state: DataFrame,
+    lengths: tuple[int, ...] = (10, 20, 40, 80, 160),
+    max_pages: int = 999,
+    layout: SiteLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """What the crawl would have read and found with other early stops: a row per run length, 0 for no stop.
+
+    Every length replays all runs from the same stored state and lives with what it missed: a link that one run stops
+    short of is still new to the next. missed_links are pairs of run and link that only the replay without a stop finds.
+    """
+    scan = PageScan(index_pages, layout)
+    pages = hold(scan.usable_pages(max_pages).select("scan_id", "page_no"))
+    cards = hold(scan.usable_cards(max_pages).select(*CARD_COLUMNS))
+    base = hold(changes.relevant_state(state, cards).select("link", "price_text"))
+    fetched = hold(_latest_fetch_per_scan(crawl.detail_prices(detail_pages, layout)))
+    everything = settle(spark, cards, base, fetched, None)
+    report = _stop_report(0, pages, pages.select("scan_id", F.lit(None).cast("int").alias("cut_page")).distinct(), everything, everything)
+    for length in lengths:
+        found = settle(spark, cards, base, fetched, length)
+        classified = _classify_against_events(cards, base, found.join(fetched, ["scan_id", "link"]))
+        report = report.unionByName(_stop_report(length, pages, changes.unchanged_run_cut(classified, length), found, everything))
+    return report
+
+
+def _stop_report(length: int, pages: DataFrame, cuts: DataFrame, found: DataFrame, everything: DataFrame) -> DataFrame:
+    read = pages.join(cuts, "scan_id", "left").where("cut_page is null or page_no <= cut_page").agg(F.count("*").alias("pages_read"))
+    stopped = cuts.agg(F.count("cut_page").alias("stopped_scans"))
+    changed = found.agg(F.count("*").alias("changed_links"))
+    missed = everything.join(found, ["scan_id", "link"], "left_anti").agg(F.count("*").alias("missed_links"))
+    # Each side is one row of totals.
+    row = read.join(stopped).join(changed).join(missed)
+    return row.select(F.lit(length).alias("stop_after"), "*")
+
+
+def run_tune_early_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tune_early_stop(spark, *(read_table(spark, tables_dir, t) for t in ("index_pages", "detail_pages", "price_state")))
+
+
 def run_replay_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_scans(
         spark,
