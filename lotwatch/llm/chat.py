@@ -33,12 +33,19 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*){_CONTROL}", "$1$2$3")
 
 
-def format_chats(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def estimate_tokens(text: Column) -> Column:
+    """A cautious number of tokens: one for three plain letters, about one for an accented or Cyrillic and 1.5 for a Chinese one."""
+    extra_bytes = F.octet_length(text) - F.length(text)
+    return F.ceil((F.length(text) * 5 + extra_bytes * 9) / 15)
+
+
+def format_chats(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: str | None = None) -> DataFrame:
     """Windows of each conversation: conv_id, window, formatted, repeated and loss.
 
     ``turns`` has conv_id, turn, role and text. formatted is the text of the window, repeated the
     number of its leading turns that an earlier window holds too, and loss an array of (start,
-    length) in code points: the assistant texts to learn. A token is taken as four code points.
+    length) in code points: the assistant texts to learn. ``tokens`` names a column with the number of tokens of each
+    turn's text; without it, or where it is null, the number is estimated (``estimate_tokens``).
 
     The own turns of a window hold at most ``budget`` tokens less ``history`` and the system turn, unless a
     single turn has more than half of that; no turn is ever cut. Turns are ordered by turn, then role and
@@ -50,10 +57,11 @@ def format_chats(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
     own = Window.partitionBy("conv_id", "window")
     told = (
         turns.select(
-            "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+            "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+            (F.col(tokens) if tokens else F.lit(None)).cast("long").alias("counted"),
         )
         .withColumn("place", F.row_number().over(ordered))
-        .withColumn("tokens", F.ceil(F.length("text") / 4) + 2)
+        .withColumn("tokens", F.coalesce("counted", estimate_tokens(F.col("text"))) + 2)
         .withColumn("system", (F.col("place") == 1) & (F.col("role") == "system"))
         .withColumn("room", F.greatest(F.lit(budget - history) - F.sum(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(whole), F.lit(2)))
         .withColumn("upto", F.sum("tokens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))

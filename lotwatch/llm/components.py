@@ -5,14 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Links from which on a node counts as a hub, and the most hubs that are sent to every task.
+HUB_LINKS = 1000
+MOST_HUBS = 100_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def with_least(rows: DataFrame, key: str, value: str, name: str, n_rows: int, hub_rows: int = HUB_LINKS) -> DataFrame:
+    """``rows`` with the least ``value`` of their ``key`` as ``name``; rows without a key are dropped.
+
+    The rows of a key are never gathered. Keys with more than ``hub_rows`` of the ``n_rows`` rows, or more than one in
+    ``MOST_HUBS``, are few, so their least values are broadcast; the others join by key.
+    """
+    most = max(hub_rows, n_rows // MOST_HUBS)
+    least = rows.groupBy(key).agg(F.min(value).alias(name), F.count("*").alias("_rows"))
+    hubs = F.broadcast(least.where(F.col("_rows") > most).select(key, F.col(name).alias("_hub")))
+    marked = rows.join(hubs, key, "left")
+    # A hub's rows keep no key for the second join, and are dealt out by a number of their own instead.
+    other = least.where(F.col("_rows") <= most).select(F.col(key).alias("_key"), F.lit(0).alias("_part"), name)
+    part = F.when(F.col("_hub").isNull(), 0).otherwise(F.xxhash64(value))
+    joined = marked.withColumn("_of", part).join(other, (F.col(key) == F.col("_key")) & (F.col("_of") == F.col("_part")), "left")
+    return joined.where(F.col(key).isNotNull()).select(*rows.columns, F.coalesce("_hub", name).alias(name))
+
+
+def connected_components(links: DataFrame, hub_links: int = HUB_LINKS) -> DataFrame:
     """The smallest node reachable from each linked node: (node, component).
 
     ``links`` has the columns a and b of one comparable type. Rounds of large stars and small
     stars hang every node under the smallest neighbour seen so far until nothing moves; the
     number of rounds grows with the logarithm of the longest path. A node's neighbours are
-    never gathered, only their minimum, so a hub with any number of links is safe. Links with a
+    never gathered, only their minimum, so a hub with any number of links is safe (``with_least``). Links with a
     null end and links from a node to itself are ignored.
     """
     edges = (
@@ -21,11 +42,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(edges)
     while state[0]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(least, "u").where("v > u and v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = small.unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        large = with_least(both, "u", "v", "m", 2 * state[0], hub_links).withColumn("m", F.least("u", "m"))
+        large = large.where("v > u and v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        small = with_least(large, "u", "v", "m", state[0], hub_links)
+        # The least link of a node stays, and its other neighbours move under the same one.
+        small = small.select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
+        edges = small.distinct().checkpoint()
         before, state = state, _state(edges)
         if state == before:
             break

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.llm.components import connected_components
+from lotwatch.llm.components import connected_components, with_least
 from lotwatch.llm.hashing import TextSlice, mix, runs, slices, window_hashes
 from lotwatch.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from lotwatch.sources.tables import read_table
@@ -65,7 +65,7 @@ def ngram_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
         classes = firsts.withColumnRenamed("first_id", "component_id")
     else:
         members = connected_components(links).join(firsts, "node")
-        linked = members.join(members.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
+        linked = with_least(members, "component", "first_id", "component_id", sets.count())
         classes = (
             firsts.join(linked.select("node", "component_id"), "node", "left")
             .select("node", F.coalesce("component_id", "first_id").alias("component_id"))

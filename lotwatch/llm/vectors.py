@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.llm.components import connected_components
+from lotwatch.llm.components import connected_components, with_least
 from lotwatch.llm.hashing import mix, runs
 from lotwatch.sources.tables import read_table
 
@@ -54,11 +54,15 @@ def vector_components(vectors: DataFrame, least_cosine: float = LEAST_COSINE, re
     meet = (1 - math.acos(least_cosine) / math.pi) ** bits
     tables = max(1, math.ceil(math.log(1 - recall) / math.log(1 - meet)))
 
+    # Vectors travel as they are stored, often in single precision, and are compared in double precision.
+    stored = "f4" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "f8"
     placed = classes.select("node", "copies", "embedding").mapInArrow(
-        lambda batches: (_place(batch, bits, tables) for batch in batches),
+        lambda batches: (_place(batch, bits, tables, stored) for batch in batches),
         "node long, copies long, vector binary, buckets array<long>",
     )
     met = placed.select("node", "copies", "vector", "buckets", F.posexplode("buckets").alias("table", "bucket"))
+    # A table needs the buckets of those before it only, to tell which pairs have met.
+    met = met.withColumn("buckets", F.slice("buckets", F.lit(1), F.col("table")))
     crowded = met.groupBy("table", "bucket").count().where(F.col("count") > BLOCK)
     blocks = F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1)).cast("int")
     groups = max(1, classes.count() * tables // GROUP)
@@ -73,13 +77,13 @@ def vector_components(vectors: DataFrame, least_cosine: float = LEAST_COSINE, re
         )
         .select("group", "table", "block", "own", F.expr("pair.a <> pair.b").alias("cross"), "node", "copies", "vector", "buckets")
         .groupBy("table", "group")
-        .applyInArrow(lambda group: _compare(group, least_cosine), "node long, links long, root long")
+        .applyInArrow(lambda group: _compare(group, least_cosine, stored), "node long, links long, root long")
         .checkpoint()
     )
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     members = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     linked = members.join(classes.select("node", "first_id"), "node")
-    linked = linked.join(linked.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
+    linked = with_least(linked, "component", "first_id", "component_id", classes.count())
     known = (
         classes.select("node", "first_id", "copies")
         .join(links, "node", "left")
@@ -103,8 +107,15 @@ def run_vector_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_components(read_table(spark, tables_dir, "embeddings"))
 
 
-def _place(batch: pa.RecordBatch, bits: int, tables: int) -> pa.RecordBatch:
-    """Unit vectors with their bucket in every table; the hyperplanes follow from the vector length alone."""
+def _unit(x: np.ndarray) -> np.ndarray:
+    """Rows in double precision and of length one."""
+    x = x.astype(np.float64)
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
+
+
+def _place(batch: pa.RecordBatch, bits: int, tables: int, stored: str) -> pa.RecordBatch:
+    """Vectors as ``stored`` with their bucket in every table; the hyperplanes follow from the vector length alone."""
     column = batch.column("embedding")
     sizes = np.diff(column.offsets.to_numpy())
     values, starts = column.values.to_numpy(), column.offsets.to_numpy()[:-1]
@@ -112,13 +123,11 @@ def _place(batch: pa.RecordBatch, bits: int, tables: int) -> pa.RecordBatch:
     for size in np.unique(sizes):
         mine = np.flatnonzero(sizes == size)
         x = values[starts[mine][:, None] + np.arange(size)]
-        x = x / np.abs(x).max(axis=1, keepdims=True)
-        x /= np.sqrt((x * x).sum(axis=1, keepdims=True))
         planes = np.random.RandomState(int(size)).standard_normal((int(size), bits * tables))
-        signs = (x @ planes > 0).reshape(len(mine), tables, bits)
+        signs = (_unit(x) @ planes > 0).reshape(len(mine), tables, bits)
         number = (signs * (1 << np.arange(bits, dtype=np.uint64))).sum(axis=2, dtype=np.uint64)
         buckets[mine] = mix(mix(number ^ mix(np.array([size], np.uint64))) + np.arange(tables, dtype=np.uint64))
-        for k, row in zip(mine, x):
+        for k, row in zip(mine, x.astype(stored)):
             vectors[k] = row.tobytes()
     offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * tables)
     return pa.RecordBatch.from_arrays(
@@ -132,13 +141,13 @@ def _place(batch: pa.RecordBatch, bits: int, tables: int) -> pa.RecordBatch:
     )
 
 
-def _compare(group: pa.Table, least_cosine: float) -> pa.Table:
+def _compare(group: pa.Table, least_cosine: float, stored: str) -> pa.Table:
     """Links within each block: their number per vector, and the smallest vector each is connected with."""
     group = group.combine_chunks()
     block, own, node, copies = (group.column(c).to_numpy() for c in ("block", "own", "node", "copies"))
     cross = group.column("cross").to_numpy()
     table = group.column("table")[0].as_py()
-    buckets = np.stack(group.column("buckets").to_numpy())[:, :table]
+    buckets = np.stack(group.column("buckets").to_numpy()).reshape(len(block), table)
     vectors = group.column("vector")
     order = np.argsort(block, kind="stable")
     out = []
@@ -146,14 +155,15 @@ def _compare(group: pa.Table, least_cosine: float) -> pa.Table:
         if high - low < 2:
             continue
         at = order[low:high]
-        x = np.stack([np.frombuffer(vectors[int(k)].as_buffer()) for k in at])
+        x = _unit(np.stack([np.frombuffer(vectors[int(k)].as_buffer(), stored) for k in at]))
         near = x @ x.T >= least_cosine
         np.fill_diagonal(near, False)
         if cross[at[0]]:
             near &= own[at][:, None] != own[at]
         a, b = np.nonzero(near)
-        new = ~(buckets[at[a]] == buckets[at[b]]).any(axis=1)
-        a, b = a[new], b[new]
+        for earlier in buckets[at].T:
+            new = earlier[a] != earlier[b]
+            a, b = a[new], b[new]
         if not len(a):
             continue
         root = node[at].copy()

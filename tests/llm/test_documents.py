@@ -205,8 +205,10 @@ def test_empty_tables_give_empty_results(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
-def test_connected_components_of_paths_and_stars(spark):
+@pytest.mark.parametrize("hub_links", [1, 5, 1000])
+def test_connected_components_of_paths_and_stars(spark, hub_links):
     links = [(k, k + 1) for k in range(0, 40)] + [(100, k) for k in range(101, 130)] + [(200, 200), (None, 3), (300, 299)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long"))
-    want = {k: 0 for k in range(41)} | {k: 100 for k in range(100, 130)} | {300: 299, 299: 299}
+    links += [(k, 500) for k in range(400, 460)]  # the hub is the largest node
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), hub_links)
+    want = {k: 0 for k in range(41)} | {k: 100 for k in range(100, 130)} | {300: 299, 299: 299} | {k: 400 for k in [*range(400, 460), 500]}
     assert dict(map(tuple, found.collect())) == want and found.count() == len(want)

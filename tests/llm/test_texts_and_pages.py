@@ -39,6 +39,22 @@ def test_chats_read_back_as_they_were(spark):
     for r in chat.digest_chats(turns).collect():
         text = "".join(f"{role}\n{text}\n" for _, role, text in sorted(groups[r.conv_id]))
         assert r.turns_sha256 == hashlib.sha256(text.encode()).hexdigest() and r.n_turns == len(groups[r.conv_id])
+        learned = "".join(text for _, role, text in sorted(groups[r.conv_id]) if role == "assistant")
+        assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
+def test_chat_windows_keep_to_counted_tokens(spark):
+    # Made-up turns whose token counts have nothing to do with their lengths; Chinese text without a count.
+    rng = random.Random(8)
+    counted = [(1, t, ("user", "assistant")[t % 2], f"turn {t}", rng.randrange(1, 30)) for t in range(200)]
+    plain = [(2, t, ("user", "assistant")[t % 2], "汉字" * rng.randrange(1, 12), None) for t in range(200)]
+    turns = spark.createDataFrame(counted + plain, "conv_id long, turn long, role string, text string, n int")
+    windows = chat.format_chats(turns, budget=200, history=50, tokens="n")
+    size = {f"turn {t}": n for _, t, _, _, n in counted}
+    held: dict = {}
+    for r in chat.read_chats(windows).collect():
+        held[r.conv_id, r.window] = held.get((r.conv_id, r.window), 0) + size.get(r.text, len(r.text))
+    assert max(held.values()) <= 150 and len(held) > 20
 
 
 def test_encoding_in_chunks_is_as_good_as_whole(spark, vocabulary):
