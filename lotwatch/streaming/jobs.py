@@ -1,6 +1,6 @@
 """Structured Streaming versions of the crawl and load jobs.
 
-Stored tables arrive as Parquet files in a landing folder (``<table>*.parquet``). Each
+Stored tables arrive as Parquet files, or folders of them, in a landing folder (``<table>*.parquet``). Each
 job reads them as a file stream, keeps its progress and operator state in a checkpoint
 folder, and publishes results so that a stop and restart at any point neither loses
 nor repeats an input row:
@@ -50,12 +50,12 @@ class StreamPaths:
 
 
 def read_stream(spark: SparkSession, landing: str, table: str, max_files: int | None = None) -> DataFrame:
-    """The files ``<table>*.parquet`` of ``landing`` as a stream, in arrival order."""
-    schema = spark.read.parquet(f"{landing.rstrip('/')}/{table}*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """The files ``<table>*.parquet`` of ``landing``, and those in folders of such a name, as a stream in arrival order."""
+    arriving = f"{landing.rstrip('/')}/{table}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(arriving).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing)
+    return reader.parquet(arriving)
 
 
 def process_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -57,6 +57,20 @@ def test_extract_details_stream_equals_batch(spark):
     _same(got, crawl.extract_details(read_table(spark, data_dir("odd"), "detail_pages")))
 
 
+def test_tables_stored_as_folders_arrive_whole(spark, scratch):
+    # Made-up pages: a table in two folders, the second of which gets one more file later.
+    page = '<span class="bcLastItem_x2">Car {}</span>'
+    rows = spark.range(40).selectExpr("concat('link', id) link", "1L scan_id", "timestamp_seconds(id) fetched_at", "200 status_code", "id")
+    rows = rows.withColumn("html", F.format_string(page.format("%d"), "id")).drop("id")
+    paths = _paths()
+    rows.where("fetched_at < timestamp_seconds(10)").repartition(3).write.parquet(f"{scratch}/detail_pages.parquet")
+    rows.where("fetched_at >= timestamp_seconds(30)").write.parquet(f"{scratch}/detail_pages-2.parquet")
+    assert jobs.stream_extract_details(spark, scratch, paths).count() == 20
+    rows.where("fetched_at between timestamp_seconds(10) and timestamp_seconds(29)").coalesce(1).write.mode("append").parquet(f"{scratch}/detail_pages-2.parquet")
+    _same(jobs.stream_extract_details(spark, scratch, paths), crawl.extract_details(rows))
+    assert jobs.stream_fetch_counts(spark, scratch, _paths()).agg(F.sum("pages")).first()[0] == 40
+
+
 def test_fetch_counts_stream_equals_batch(spark):
     paths = _paths()
     got = _feed_with_restarts(_stage("detail_pages", "odd", "fetched_at"), "detail_pages",
