@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
@@ -84,6 +85,26 @@ def test_label_changes_equal_loading_one_batch_at_a_time(spark, scale, scratch):
     assert sorted(stored.select(*columns).collect()) == sorted(marts.market_baseline(current, 1).collect())
 
 
+def test_label_changes_follow_the_market_not_every_price_after_every_batch(spark):
+    # Made-up market of identical cars: 600 ads with a price each, of which every batch re-prices one.
+    draw = random.Random(7)
+    prices = {link: 1_000 + 3 * link for link in range(600)}
+    peers = ("Brand", "Model", 2020, "Gearbox", "Fuel")
+    ddl = "brand string, model string, year int, transmission string, fuel_type string, price long, "
+    start = [(*peers, price, 1) for price in prices.values()]
+    events, want, median = [], [], sorted(prices.values())[299]
+    for batch in range(500):
+        link = draw.randrange(600)
+        new = prices[link] + draw.choice((-900, -2, 5, 700))
+        events += [(*peers, prices[link], batch, -1), (*peers, new, batch, 1)]
+        prices[link] = new
+        before, median = median, sorted(prices.values())[299]
+        want.append((batch, median, before, sorted({p for p in prices.values() if label(p, before) != label(p, median)})))
+    steps = label_changes.market_steps(spark.createDataFrame(start, ddl + "listings long"), spark.createDataFrame(events, ddl + "batch_id long, change long"))
+    got = sorted((r.batch_id, r.median_price, r.old_median, sorted(r.turned)) for r in steps.collect())
+    assert got == want and 0 < sum(len(turned) for *_, turned in got) < 3_000
+
+
 def test_wider_readings_of_price_and_mileage(spark):
     # Made-up texts as sellers might type them.
     prices = {
