@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
+from lotwatch.functions import html
 from lotwatch.operators.pages import PageScan
 from lotwatch.plans import crawl
 
@@ -69,3 +73,24 @@ def test_missing_prices_never_count_as_unchanged(spark):
     state = [("https://oto.raovat.example/xe/1.htm", ""), ("https://oto.raovat.example/xe/2.htm", None),
              ("https://oto.raovat.example/xe/3.htm", "100 đ")]
     assert run(spark, pages, state)[0] == [("2.htm", "changed")]
+
+
+@pytest.mark.parametrize("reader", ["page_cards", "first_texts", "text_per_selector"])
+def test_tasks_hold_what_few_pages_give_at_once(spark, monkeypatch, reader):
+    # Made-up pages that give 50 KB of text each, 200 MB in all; beside it each tells how many MB the task has in use by then.
+    used = lambda: str(int(open("/proc/self/statm").read().split()[1]) * 4096 // 10**6)
+    text = lambda: "x" * 50_000
+    read = {
+        "page_cards": lambda *_: [(used(), text())], "first_texts": lambda *_: {"mb": used(), "text": text()},
+        "text_per_selector": lambda _: {("tag", used(), text()): "text"},
+    }
+    monkeypatch.setattr(html, reader, read[reader])
+    pages = spark.range(0, 4_000, 1, 1).select("id", F.lit("page").alias("html"))
+    anything = html.Selector("a", "class", "a")
+    found = {
+        "page_cards": lambda: html.scan_cards(pages, anything, anything, ["id"]).select(F.col("href").alias("mb"), "price_text"),
+        "first_texts": lambda: pages.select(html.extract_fields("html", {"mb": anything, "text": anything}).alias("f")).select("f.*"),
+        "text_per_selector": lambda: html.scan_selectors(pages, ["id"]).select(F.col("attribute").alias("mb"), "value"),
+    }[reader]()
+    mb = F.col("mb").cast("int")
+    assert found.agg(F.max(mb) - F.min(mb)).first()[0] < 80
