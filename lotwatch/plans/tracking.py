@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions import parsing, rules
 from lotwatch.operators.cleaning import LISTING_COLUMNS, clean_listings, valid_row_per_key
-from lotwatch.operators.joins import broadcast_if_small
+from lotwatch.operators.joins import broadcast_if_small, hold
 from lotwatch.operators.pages import PageScan
 from lotwatch.plans.marts import PEER_KEYS
 from lotwatch.sources import csv_io, versions
@@ -112,15 +112,16 @@ def trace_reposts(raw: DataFrame, min_percent: int = 60, max_km: int = 1_000) ->
     """
     car = [*PEER_KEYS, "location"]
     words = F.array_distinct(F.split(F.lower("title"), " "))
-    ads = valid_row_per_key(raw, newest=False).where(F.length("title") > 0).select(
-        "link", "fetched_at", "price", "km_driven", *car, words.alias("_words")
+    ads = hold(
+        valid_row_per_key(raw, newest=False).where(F.length("title") > 0).select("link", "fetched_at", "price", "km_driven", *car, words.alias("_words"))
     )
-    spelled = ads.withColumn("_word", F.explode("_words"))
+    # Words are ranked with nothing but their link: with all of the ad beside each word, the sort would hold it once per word.
+    spelled = ads.select("link", F.size("_words").alias("_size"), F.explode("_words").alias("_word"))
     counts = spelled.groupBy("_word").agg(F.count("*").alias("_count"))
     rarest = F.row_number().over(Window.partitionBy("link").orderBy("_count", "_word"))
-    size = F.size("_words")
-    must_share = F.floor((size * min_percent + 99) / 100)
-    keyed = spelled.join(broadcast_if_small(counts), "_word").withColumn("_rank", rarest).where(F.col("_rank") <= size - must_share + 1)
+    must_share = F.floor((F.col("_size") * min_percent + 99) / 100)
+    ranked = spelled.join(broadcast_if_small(counts), "_word").withColumn("_rank", rarest)
+    keyed = ads.join(ranked.where(F.col("_rank") <= F.col("_size") - must_share + 1).select("link", "_word"), "link")
 
     step = F.floor(F.col("km_driven") / (max_km + 1))
     later = keyed.withColumn("_step", step)

@@ -31,6 +31,14 @@ def test_report_matches_reference_sql(spark, scale, name, build):
     assert assert_same_rows(build(spark, d), d, reference_sql(name)) > 0
 
 
+def test_reposts_rank_words_without_the_rest_of_the_ad(spark, capsys):
+    tracking.trace_reposts(read_table(spark, data_dir("sf0.001"), "raw_ads")).explain("formatted")
+    ranked = re.findall(r"\) Window\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert ranked
+    for columns in ranked:
+        assert {c.split("#")[0] for c in columns.split(", ")} <= {"link", "_size", "_word", "_count"}
+
+
 def label(price: int, median: int) -> str:
     percent = 100 * price
     if percent <= 85 * median:
